@@ -34,14 +34,15 @@ from tidewater.operators.runs import attach_runs
 from tidewater.operators.transforms import batch_date_column, cast_to_contract, normalize_blanks
 from tidewater.plans.layout import (
     BATCH_DATE,
-    HISTORY_PARTITIONS,
     INGESTED_AT,
     RUN_ID,
     BatchNotFound,
     Layout,
     append_audit,
-    history_schema,
+    append_history,
+    compact_history,
     read_audit,
+    read_history,
     rejects_schema,
 )
 from tidewater.plans import sqlparts as _q
@@ -223,14 +224,6 @@ def reject_reasons(batches: DataFrame, contract: Contract) -> DataFrame:
 # ---------------------------------------------------------------- file jobs
 
 
-def read_history(spark: SparkSession, contract: Contract, layout: Layout) -> DataFrame:
-    path = layout.history(spark).current()
-    schema = history_schema(contract)
-    if path is None:
-        return spark.createDataFrame([], schema)
-    return read_folder(spark, path, schema, layout.fmt)
-
-
 def read_rejects(spark: SparkSession, contract: Contract, layout: Layout) -> DataFrame:
     return read_folder(spark, layout.rejects, rejects_schema(contract, REJECT_EXTRA), layout.fmt)
 
@@ -244,14 +237,8 @@ def publish_snapshot(spark: SparkSession, contract: Contract, layout: Layout, ke
 
 
 def _write_rejects(rejects: DataFrame, contract: Contract, layout: Layout) -> None:
-    write_partitions(rejects.select(*contract.names, *REJECT_EXTRA, RUN_ID), layout.rejects, [RUN_ID], layout.fmt)
-
-
-def _append_history(spark: SparkSession, history: DataFrame, layout: Layout) -> None:
-    gens = layout.history(spark)
-    path = gens.current_or_first()
-    write_partitions(history, path, HISTORY_PARTITIONS, layout.fmt)
-    gens.mark_complete(path)
+    write_partitions(rejects.select(*contract.names, *REJECT_EXTRA, RUN_ID), layout.rejects, [RUN_ID], layout.fmt,
+                     rebalance=False)
 
 
 def _as_column(value) -> F.Column:
@@ -282,7 +269,7 @@ def load_airport_batch(spark: SparkSession, contract: Contract, batch: DataFrame
         if "rejects" in steps:
             _write_rejects(rejects, contract, layout)
         if "history" in steps:
-            _append_history(spark, history, layout)
+            append_history(spark, history, layout)
         if "snapshot" not in steps:
             return audit_rows(spark, [])
         n_snapshot = publish_snapshot(spark, contract, layout, key)
@@ -315,35 +302,12 @@ def backfill_airport_runs(spark: SparkSession, contract: Contract, batches: Data
     flagged = attach_runs(flag_batch(batches, contract), runs)
     rejects, history = rejected_rows(flagged, contract), accepted_rows(flagged, contract)
     _write_rejects(rejects, contract, layout)
-    _append_history(spark, history, layout)
+    append_history(spark, history, layout)
     publish_snapshot(spark, contract, layout, key, num_files)
     append_audit(run_audit(history, rejects, runs, key), layout.audit)
     return read_audit(spark, layout.audit)
 
 
-def compact_history(spark: SparkSession, contract: Contract, layout: Layout) -> str:
-    """Rewrite the current history generation into fewer files; returns the new path.
-
-    Rows are rebalanced on the partition columns so each partition folder is
-    written by as few tasks as adaptive execution allows, while a large run
-    is still split across tasks.  The new generation becomes visible only
-    once its write has committed.
-    """
-    gens = layout.history(spark)
-    source = gens.current()
-    if source is None:
-        raise FileNotFoundError(f"no history under {layout.history_root}")
-    target = gens.next()
-    rows = read_folder(spark, source, history_schema(contract), layout.fmt)
-    (
-        rows.hint("rebalance", *HISTORY_PARTITIONS)
-        .write.format(layout.fmt)
-        .mode("errorifexists")
-        .partitionBy(*HISTORY_PARTITIONS)
-        .save(target)
-    )
-    return target
-
 
 # ---------------------------------------------------------------- jobs over landed tables
 #

@@ -13,7 +13,17 @@ from tidewater.sources.generations import Generations
 RUN_ID = "_run_id"
 BATCH_DATE = "_batch_date"
 INGESTED_AT = "_ingested_at"
-HISTORY_PARTITIONS = [BATCH_DATE, RUN_ID]
+# History is partitioned by batch date and segment.  Each run appends its own
+# segment 'run-<run_id>', which a re-run of the same run replaces; compaction
+# merges a date's segments into one 'compacted' segment.
+SEGMENT = "_segment"
+HISTORY_PARTITIONS = [BATCH_DATE, SEGMENT]
+
+
+def run_segment(run_id_col) -> "Column":
+    from pyspark.sql import functions as F
+
+    return F.concat(F.lit("run-"), run_id_col.cast("string"))
 
 
 class BatchNotFound(RuntimeError):
@@ -60,16 +70,70 @@ class Layout:
 
 
 def history_schema(contract: Contract) -> StructType:
-    """Contract columns as text, the load stamp, then the partition columns."""
+    """Contract columns as text, the load stamp and run, then the partition columns."""
     fields = list(contract.text_schema().fields)
     fields += [
         StructField(INGESTED_AT, TimestampType(), True),
-        StructField(BATCH_DATE, DateType(), True),
         StructField(RUN_ID, LongType(), True),
+        StructField(BATCH_DATE, DateType(), True),
+        StructField(SEGMENT, StringType(), True),
     ]
     return StructType(fields)
 
 
+def append_history(spark: SparkSession, rows, layout: "Layout") -> None:
+    """Add history rows (carrying ``_run_id``) as their runs' segments of the current generation."""
+    from pyspark.sql import functions as F
+
+    from tidewater.sinks.files import write_partitions
+
+    gens = layout.history(spark)
+    path = gens.current_or_first()
+    write_partitions(rows.withColumn(SEGMENT, run_segment(F.col(RUN_ID))), path, HISTORY_PARTITIONS,
+                     layout.fmt, rebalance=False)
+    gens.mark_complete(path)
+
+
+def read_history(spark: SparkSession, contract: Contract, layout: "Layout"):
+    """The current history generation; an empty table before the first load."""
+    from tidewater.sources.files import read_folder
+
+    path = layout.history(spark).current()
+    schema = history_schema(contract)
+    if path is None:
+        return spark.createDataFrame([], schema).drop(SEGMENT)
+    return read_folder(spark, path, schema, layout.fmt).drop(SEGMENT)
+
+
+def compact_history(spark: SparkSession, contract: Contract, layout: "Layout") -> str:
+    """Rewrite the current history generation into fewer files; returns the new path.
+
+    All segments of a batch date merge into one 'compacted' segment, and rows
+    are rebalanced on the batch date so adaptive execution sizes the files:
+    small dates share a task, a large date is split across several.  The new
+    generation becomes visible only once its write job has committed, so
+    readers see the old files or the new ones, never both.
+    """
+    from pyspark.sql import functions as F
+
+    from tidewater.sources.files import read_folder
+
+    gens = layout.history(spark)
+    source = gens.current()
+    if source is None:
+        raise FileNotFoundError(f"no history under {layout.history_root}")
+    target = gens.next()
+    rows = read_folder(spark, source, history_schema(contract), layout.fmt).withColumn(SEGMENT, F.lit("compacted"))
+    (
+        rows.hint("rebalance", BATCH_DATE)
+        .write.format(layout.fmt)
+        .mode("errorifexists")
+        .partitionBy(*HISTORY_PARTITIONS)
+        .save(target)
+    )
+    return target
+
+
 def rejects_schema(contract: Contract, extra: list[str]) -> StructType:
     """Contract columns and ``extra`` text columns, then the run partition column."""
     fields = list(contract.text_schema().fields)
