@@ -174,7 +174,7 @@ PLANE = Contract.of("plane", [("name", "string"), ("iata_code", "string"), ("ica
 
 def test_plane_convert_and_quarantine(spark, scratch):
     # Made-up aircraft-type file lines, ragged and quoted ones included.
-    lines = ["﻿Name,IATA Code,ICAO Code", "Jet A,J1,JA11", '"Jet, B",,JB', "", " \t", "Jet C,\\N", "Jet D,D,DD,extra",
+    lines = ["\ufeffName,IATA Code,ICAO Code", "Jet A,J1,JA11", '"Jet, B",,JB', "", " \t", "Jet C,\\N", "Jet D,D,DD,extra",
              'Jet E,"",E']
     df = spark.createDataFrame([("f.csv", i + 1, x) for i, x in enumerate(lines)], "file_name string, line_no int, line string")
     layout = Layout(scratch)
