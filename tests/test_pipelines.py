@@ -186,3 +186,13 @@ def test_plane_convert_and_quarantine(spark, scratch):
     assert ragged == {(6, 2), (7, 4)}
     no_header = rows(plane.convert_lines(df, PLANE, header=False))
     assert no_header[("Name", "IATA Code", "ICAO Code")] == 1
+
+
+def test_csv_history_layout_matches_parquet(spark, scratch):
+    batches, runs = airport_batches(spark), airport_runs(spark)
+    pq, csv = Layout(f"{scratch}/pq"), Layout(f"{scratch}/csv", fmt="csv")
+    airport.backfill_airport_runs(spark, AIRPORT, batches, runs, pq)
+    airport.backfill_airport_runs(spark, AIRPORT, batches, runs, csv)
+    assert rows(airport.read_history(spark, AIRPORT, pq)) == rows(airport.read_history(spark, AIRPORT, csv))
+    assert rows(airport.read_rejects(spark, AIRPORT, pq)) == rows(airport.read_rejects(spark, AIRPORT, csv))
+    assert rows(spark.read.parquet(pq.snapshot)) == rows(spark.read.parquet(csv.snapshot))

@@ -11,12 +11,14 @@ from pyspark.sql.types import StructType
 from tidewater.contract import Contract
 
 # Options that make a headerless CSV round trip keep every value as written:
-# standard doubled-quote escaping and no whitespace trimming on either side.
+# standard doubled-quote escaping, no whitespace trimming on either side, and
+# load stamps kept to the microsecond.
 CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 
