@@ -196,3 +196,18 @@ def test_csv_history_layout_matches_parquet(spark, scratch):
     assert rows(airport.read_history(spark, AIRPORT, pq)) == rows(airport.read_history(spark, AIRPORT, csv))
     assert rows(airport.read_rejects(spark, AIRPORT, pq)) == rows(airport.read_rejects(spark, AIRPORT, csv))
     assert rows(spark.read.parquet(pq.snapshot)) == rows(spark.read.parquet(csv.snapshot))
+
+
+def test_incremental_snapshot_equals_rebuild(spark, scratch):
+    batches, runs = airport_batches(spark), airport_runs(spark)
+    rebuilt, merged = Layout(f"{scratch}/rebuilt"), Layout(f"{scratch}/merged")
+    run_in_order(spark, batches, runs, rebuilt)
+    for r in runs.orderBy("started_at").collect():
+        batch = batches.where(F.col("batch_date") == r.batch_date).drop("batch_date")
+        try:
+            airport.load_airport_batch(spark, AIRPORT, batch, r.run_id, r.batch_date, r.started_at, merged,
+                                       snapshot="merge")
+        except BatchNotFound:
+            pass
+    assert rows(spark.read.parquet(rebuilt.snapshot)) == rows(spark.read.parquet(merged.snapshot))
+    assert rows(read_audit(spark, rebuilt.audit)) == rows(read_audit(spark, merged.audit))

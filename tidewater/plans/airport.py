@@ -47,6 +47,7 @@ from tidewater.plans.layout import (
 )
 from tidewater.plans import sqlparts as _q
 from tidewater.sinks.files import sink_parquet_compact, write_partitions
+from tidewater.sources.generations import Generations
 from tidewater.sources.files import read_folder
 
 FEED = "airport"
@@ -236,6 +237,33 @@ def publish_snapshot(spark: SparkSession, contract: Contract, layout: Layout, ke
     return observed_rows(obs)
 
 
+def merge_snapshot(spark: SparkSession, contract: Contract, layout: Layout, new_rows: DataFrame,
+                   key: str = KEY, num_files: int | None = None) -> int:
+    """Advance the snapshot by one run's accepted rows instead of re-ranking all history.
+
+    The newest history row per key is kept, with its load stamp, as numbered
+    generations under ``layout.snapshot_state``; a run merges its rows into
+    the newest generation and writes the next one, then publishes it.  Work
+    per run is proportional to the snapshot plus the batch, not to the whole
+    history.  Because "newest per key" is idempotent, merging the same run
+    twice gives the same state.  Without a state yet, it is built from the
+    whole history once.
+    """
+    gens = Generations(spark, layout.snapshot_state)
+    current = gens.current()
+    cols = [*contract.names, INGESTED_AT]
+    if current is None:
+        rows = read_history(spark, contract, layout).select(*cols)
+    else:
+        rows = spark.read.parquet(current).select(*cols).unionByName(new_rows.select(*cols))
+    state = latest_per_key(rows, [key], snapshot_order(contract, key))
+    target = gens.next()
+    state.write.mode("overwrite").parquet(target)
+    snap, obs = counted(project_contract(spark.read.parquet(target), contract), "snapshot")
+    sink_parquet_compact(snap, layout.snapshot, num_files)
+    return observed_rows(obs)
+
+
 def _write_rejects(rejects: DataFrame, contract: Contract, layout: Layout) -> None:
     write_partitions(rejects.select(*contract.names, *REJECT_EXTRA, RUN_ID), layout.rejects, [RUN_ID], layout.fmt,
                      rebalance=False)
@@ -247,7 +275,8 @@ def _as_column(value) -> F.Column:
 
 def load_airport_batch(spark: SparkSession, contract: Contract, batch: DataFrame, run_id: int,
                        batch_date: str, started_at, layout: Layout, key: str = KEY,
-                       steps: tuple[str, ...] = ("rejects", "history", "snapshot", "audit")) -> DataFrame:
+                       steps: tuple[str, ...] = ("rejects", "history", "snapshot", "audit"),
+                       snapshot: str = "rebuild") -> DataFrame:
     """Run one airport load and return its audit rows.
 
     ``batch`` holds the rows of one batch folder (see
@@ -256,6 +285,8 @@ def load_airport_batch(spark: SparkSession, contract: Contract, batch: DataFrame
     replaces only this run's partitions, so re-running a run that stopped
     part-way -- after its rejects, or after its history -- converges to the
     state of one uninterrupted run.  ``steps`` selects which writes to do.
+    ``snapshot='merge'`` advances the snapshot incrementally (see
+    :func:`merge_snapshot`) instead of rebuilding it from the whole history.
     """
     flagged = flag_batch(batch, contract).withColumns(
         {"run_id": F.lit(run_id).cast("bigint"), "batch_date": F.lit(batch_date),
@@ -272,7 +303,10 @@ def load_airport_batch(spark: SparkSession, contract: Contract, batch: DataFrame
             append_history(spark, history, layout)
         if "snapshot" not in steps:
             return audit_rows(spark, [])
-        n_snapshot = publish_snapshot(spark, contract, layout, key)
+        if snapshot == "merge":
+            n_snapshot = merge_snapshot(spark, contract, layout, history, key)
+        else:
+            n_snapshot = publish_snapshot(spark, contract, layout, key)
         if "rejects" not in steps:
             n_bad = rejects.count()
         else:

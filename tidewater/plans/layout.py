@@ -49,6 +49,11 @@ class Layout:
     def snapshot(self) -> str:
         return f"{self.root}/snapshot"
 
+    @property
+    def snapshot_state(self) -> str:
+        """Newest history row per key with its load stamp, kept for incremental merges."""
+        return f"{self.root}/snapshot_state"
+
     @property
     def audit(self) -> str:
         return f"{self.root}/audit"
