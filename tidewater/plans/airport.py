@@ -324,22 +324,29 @@ def load_airport_batch(spark: SparkSession, contract: Contract, batch: DataFrame
 
 def backfill_airport_runs(spark: SparkSession, contract: Contract, batches: DataFrame,
                           runs: DataFrame, layout: Layout, key: str = KEY,
-                          num_files: int | None = None) -> DataFrame:
+                          num_files: int | None = None,
+                          steps: tuple[str, ...] = ("rejects", "history", "snapshot", "audit")) -> DataFrame:
     """Apply many airport runs in one pass; same folders as running them in order.
 
     ``batches`` holds the rows of all batch folders with a ``batch_date``
     column; ``runs`` holds ``run_id, batch_date, started_at``.  Rejects and
-    history are written per run partition, the snapshot is rebuilt once
-    from the whole history, and the audit is computed from what was written.
-    Returns the audit rows.
+    history are written per run, the snapshot is rebuilt once from the whole
+    history, and the audit of every run is appended.  ``steps`` selects the
+    outputs to write.  Returns the audit rows.
     """
     flagged = attach_runs(flag_batch(batches, contract), runs)
     rejects, history = rejected_rows(flagged, contract), accepted_rows(flagged, contract)
-    _write_rejects(rejects, contract, layout)
-    append_history(spark, history, layout)
-    publish_snapshot(spark, contract, layout, key, num_files)
-    append_audit(run_audit(history, rejects, runs, key), layout.audit)
-    return read_audit(spark, layout.audit)
+    if "rejects" in steps:
+        _write_rejects(rejects, contract, layout)
+    if "history" in steps:
+        append_history(spark, history, layout)
+    if "snapshot" in steps:
+        publish_snapshot(spark, contract, layout, key, num_files)
+    audit = run_audit(history, rejects, runs, key)
+    if "audit" in steps:
+        append_audit(audit, layout.audit)
+        return read_audit(spark, layout.audit)
+    return audit
 
 
 
@@ -379,7 +386,7 @@ def airport_accepted_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     contract, batches, runs = _inputs(spark, data_dir)
     layout = Layout(fresh_folder(spark, "airport-history"))
-    backfill_airport_runs(spark, contract, batches, runs, layout)
+    backfill_airport_runs(spark, contract, batches, runs, layout, steps=("history",))
     return read_history(spark, contract, layout).select(*contract.names, BATCH_DATE, INGESTED_AT)
 
 
@@ -389,7 +396,7 @@ def airport_history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
     contract, batches, runs = _inputs(spark, data_dir)
     layout = Layout(fresh_folder(spark, "airport-compact"))
-    backfill_airport_runs(spark, contract, batches, runs, layout)
+    backfill_airport_runs(spark, contract, batches, runs, layout, steps=("history",))
     compact_history(spark, contract, layout)
     return read_history(spark, contract, layout).select(*contract.names, BATCH_DATE, INGESTED_AT)
 

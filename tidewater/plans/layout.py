@@ -99,6 +99,11 @@ def append_history(spark: SparkSession, rows, layout: "Layout") -> None:
     gens.mark_complete(path)
 
 
+def scan_history(spark: SparkSession, history_root: str, contract: Contract, fmt: str = "parquet"):
+    """Every row appended so far, duplicates and replays included, with lineage columns."""
+    return read_history(spark, contract, Layout(history_root.rstrip("/").rsplit("/", 1)[0], fmt))
+
+
 def read_history(spark: SparkSession, contract: Contract, layout: "Layout"):
     """The current history generation; an empty table before the first load."""
     from tidewater.sources.files import read_folder

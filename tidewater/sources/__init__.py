@@ -5,6 +5,7 @@ from tidewater.sources.files import (
     batch_folder,
     read_folder,
     read_table,
+    scan_batch_folders,
     scan_contract_csv,
     scan_dated_batch,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "batch_folder",
     "read_folder",
     "read_table",
+    "scan_batch_folders",
     "scan_contract_csv",
     "scan_dated_batch",
 ]

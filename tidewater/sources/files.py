@@ -71,6 +71,21 @@ def scan_dated_batch(
     return df.withColumn("batch_date", F.lit(batch_date))
 
 
+# The 8-digit folder that holds a file, with or without a 'batch_date=' prefix.
+FOLDER_DATE = r"/(?:batch_date=)?([0-9]{8})/[^/]+$"
+
+
+def scan_batch_folders(spark: SparkSession, base: str, feed: str, contract: Contract,
+                       header: bool = False) -> DataFrame:
+    """Read every dated folder ``<base>/<feed>/<yyyyMMdd>/*.csv`` at once, for backfills.
+
+    Each row carries the ``batch_date`` of the folder it came from, taken
+    from the file path.
+    """
+    df = scan_contract_csv(spark, f"{base.rstrip('/')}/{feed}/*/*.csv", contract, header)
+    return df.withColumn("batch_date", F.regexp_extract(F.col("_metadata.file_path"), FOLDER_DATE, 1))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

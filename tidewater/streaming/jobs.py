@@ -32,13 +32,11 @@ from tidewater.operators.transforms import normalize_blanks
 from tidewater.plans import airline as airline_plan
 from tidewater.plans import route as route_plan
 from tidewater.sinks.files import write_partitions
-from tidewater.sources.files import CSV_OPTIONS
+from tidewater.sources.files import CSV_OPTIONS, FOLDER_DATE
 from tidewater.sources.generations import Generations
 
 BATCH_ID = "_batch_id"
 BATCH_DATE = "_batch_date"
-# The 8-digit folder that holds a file, with or without a 'batch_date=' prefix.
-FOLDER_DATE = r"/(?:batch_date=)?([0-9]{8})/[^/]+$"
 
 
 def batch_folder_stream(spark: SparkSession, root: str, contract: Contract, fmt: str = "csv",
