@@ -211,3 +211,14 @@ def test_incremental_snapshot_equals_rebuild(spark, scratch):
             pass
     assert rows(spark.read.parquet(rebuilt.snapshot)) == rows(spark.read.parquet(merged.snapshot))
     assert rows(read_audit(spark, rebuilt.audit)) == rows(read_audit(spark, merged.audit))
+
+
+def test_replaying_last_batch_leaves_snapshot_unchanged(spark, scratch):
+    batches, runs = airport_batches(spark), airport_runs(spark)
+    layout = Layout(scratch)
+    airport.backfill_airport_runs(spark, AIRPORT, batches, runs, layout)
+    before = rows(spark.read.parquet(layout.snapshot))
+    last = runs.orderBy(F.col("started_at").desc()).collect()[0]
+    batch = batches.where(F.col("batch_date") == last.batch_date).drop("batch_date")
+    airport.load_airport_batch(spark, AIRPORT, batch, 99, last.batch_date, dt.datetime(2024, 2, 1, tzinfo=UTC), layout)
+    assert rows(spark.read.parquet(layout.snapshot)) == before
