@@ -139,6 +139,11 @@ def test_route_replay_duplicates_and_matches_backfill(spark, scratch):
         route.load_route_batch(spark, ROUTE, batches.where(F.col("batch_date") == r.batch_date).drop("batch_date"),
                                r.run_id, r.batch_date, r.started_at, one)
     route.backfill_route_runs(spark, ROUTE, batches, runs, many)
+    appended = Layout(f"{scratch}/appended")
+    for r in runs.orderBy("started_at").collect():
+        route.load_route_batch(spark, ROUTE, batches.where(F.col("batch_date") == r.batch_date).drop("batch_date"),
+                               r.run_id, r.batch_date, r.started_at, appended, publish_mode="append")
+    assert rows(spark.read.parquet(appended.snapshot).select(*ROUTE.names)) == rows(spark.read.parquet(one.snapshot))
     published = rows(spark.read.parquet(one.snapshot))
     assert published == rows(spark.read.parquet(many.snapshot))
     assert published == Counter({("ZQ", "0", "A"): 2, (None, None, None): 2, ("NULL", "1", "aned"): 1})
