@@ -53,7 +53,7 @@ def test_approx_keys_within_five_percent(spark, sf):
     folder = data_dir(sf)
     got = airport.airport_distinct_keys_approx(spark, folder).collect()[0]["approx_keys"]
     exact = duck(folder).execute(
-        f"""SELECT count(DISTINCT nullif(trim(airport_id, ' '), '')) FROM airport_batches
+        f"""SELECT count(DISTINCT trim(airport_id, ' ')) FROM airport_batches
             WHERE {airport._q.first_bad_char('name', 'city')} = ''"""
     ).fetchone()[0]
     assert abs(got - exact) <= 0.05 * exact

@@ -511,7 +511,7 @@ def airport_distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFram
     from tidewater.operators.profiling import approx_distinct
 
     contract, batches, _ = _inputs(spark, data_dir)
-    clean = flag_batch(batches, contract).where(_is_clean()).select(blank_to_null(KEY).alias(KEY))
+    clean = flag_batch(batches, contract).where(_is_clean()).select(F.trim(KEY).alias(KEY))
     return approx_distinct(clean, [KEY], name="approx_keys")
 
 
