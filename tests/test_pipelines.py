@@ -227,3 +227,13 @@ def test_replaying_last_batch_leaves_snapshot_unchanged(spark, scratch):
     batch = batches.where(F.col("batch_date") == last.batch_date).drop("batch_date")
     airport.load_airport_batch(spark, AIRPORT, batch, 99, last.batch_date, dt.datetime(2024, 2, 1, tzinfo=UTC), layout)
     assert rows(spark.read.parquet(layout.snapshot)) == before
+
+
+def test_audit_records_paths_and_columns(spark, scratch):
+    layout = Layout(scratch)
+    airport.backfill_airport_runs(spark, AIRPORT, airport_batches(spark), airport_runs(spark), layout)
+    detail = {(r.run_id, r.output): r for r in read_audit(spark, layout.audit, detailed=True).collect()}
+    good, bad, snap = detail[(1, "good")], detail[(1, "bad")], detail[(1, "snapshot")]
+    assert good.feed == "airport" and good.path.startswith(layout.history_root)
+    assert bad.path == layout.rejects and "special_char" in bad.columns
+    assert snap.columns == AIRPORT.names

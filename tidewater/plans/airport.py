@@ -264,6 +264,15 @@ def merge_snapshot(spark: SparkSession, contract: Contract, layout: Layout, new_
     return observed_rows(obs)
 
 
+def _audit_outputs(spark: SparkSession, contract: Contract, layout: Layout) -> dict:
+    history_cols = [*contract.names, INGESTED_AT, RUN_ID, BATCH_DATE]
+    return {
+        "good": (layout.history(spark).current_or_first(), history_cols),
+        "bad": (layout.rejects, [*contract.names, *REJECT_EXTRA, RUN_ID]),
+        "snapshot": (layout.snapshot, contract.names),
+    }
+
+
 def _write_rejects(rejects: DataFrame, contract: Contract, layout: Layout) -> None:
     write_partitions(rejects.select(*contract.names, *REJECT_EXTRA, RUN_ID), layout.rejects, [RUN_ID], layout.fmt,
                      rebalance=False)
@@ -316,7 +325,7 @@ def load_airport_batch(spark: SparkSession, contract: Contract, batch: DataFrame
             spark, [(int(run_id), batch_date, o, n) for o, n in (("good", n_good), ("bad", n_bad), ("snapshot", n_snapshot))]
         )
         if "audit" in steps:
-            append_audit(audit, layout.audit)
+            append_audit(audit, layout.audit, contract.feed, _audit_outputs(spark, contract, layout))
         return audit
     finally:
         flagged.unpersist()
@@ -344,7 +353,7 @@ def backfill_airport_runs(spark: SparkSession, contract: Contract, batches: Data
         publish_snapshot(spark, contract, layout, key, num_files)
     audit = run_audit(history, rejects, runs, key)
     if "audit" in steps:
-        append_audit(audit, layout.audit)
+        append_audit(audit, layout.audit, contract.feed, _audit_outputs(spark, contract, layout))
         return read_audit(spark, layout.audit)
     return audit
 

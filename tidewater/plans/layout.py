@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from tidewater.contract import Contract
 from tidewater.sources.generations import Generations
@@ -158,30 +158,46 @@ AUDIT_FOLDER_SCHEMA = StructType(
         StructField("batch_date", StringType(), True),
         StructField("output", StringType(), False),
         StructField("n_rows", LongType(), False),
+        StructField("feed", StringType(), True),
+        StructField("path", StringType(), True),
+        StructField("columns", ArrayType(StringType()), True),
         StructField("_written_at", TimestampType(), True),
     ]
 )
+AUDIT_COLUMNS = ["run_id", "batch_date", "output", "n_rows"]
 
 
-def append_audit(audit, path: str) -> None:
+def append_audit(audit, path: str, feed: str | None = None,
+                 outputs: dict[str, tuple[str, list[str]]] | None = None) -> None:
     """Append audit rows as one small file, stamped with the write time.
 
-    A re-run appends its rows again; :func:`read_audit` keeps the newest row
-    per run and output, so the audit reflects the last completed attempt.
+    ``outputs`` maps each output name to the folder it was written to and
+    the columns written there; both are recorded with the feed.  A re-run
+    appends its rows again; :func:`read_audit` keeps the newest row per run
+    and output, so the audit reflects the last completed attempt.
     """
     from pyspark.sql import functions as F
 
-    audit.select("run_id", "batch_date", "output", "n_rows").withColumn(
-        "_written_at", F.current_timestamp()
+    outputs = outputs or {}
+    where = F.lit(None).cast("string")
+    cols = F.lit(None).cast("array<string>")
+    for name, (out_path, out_cols) in outputs.items():
+        hit = F.col("output") == name
+        where = F.when(hit, F.lit(out_path)).otherwise(where)
+        cols = F.when(hit, F.array(*[F.lit(c) for c in out_cols])).otherwise(cols)
+    audit.select(
+        *AUDIT_COLUMNS,
+        F.lit(feed).cast("string").alias("feed"),
+        where.alias("path"),
+        cols.cast("array<string>").alias("columns"),
+        F.current_timestamp().alias("_written_at"),
     ).coalesce(1).write.mode("append").parquet(path)
 
 
-def read_audit(spark: SparkSession, path: str):
-    from pyspark.sql import functions as F
-
+def read_audit(spark: SparkSession, path: str, detailed: bool = False):
+    """Newest audit row per run and output; ``detailed`` adds feed, path and columns."""
     from tidewater.operators.ranking import latest_per_key, newest_first
 
     rows = spark.read.schema(AUDIT_FOLDER_SCHEMA).parquet(path)
-    return latest_per_key(rows, ["run_id", "output"], newest_first("_written_at")).select(
-        "run_id", "batch_date", "output", F.col("n_rows")
-    )
+    newest = latest_per_key(rows, ["run_id", "output"], newest_first("_written_at"))
+    return newest.select(*AUDIT_COLUMNS, *(["feed", "path", "columns"] if detailed else []))
