@@ -532,7 +532,8 @@ _OTHERS = _A[1:]
 
 def _history_sql(run_filter: str = "") -> str:
     return f"""
-runs AS (SELECT run_id, batch_date, started_at FROM load_runs WHERE feed = 'airport' {run_filter}),
+runs AS (SELECT run_id, batch_date, started_at AT TIME ZONE 'UTC' AS started_at
+         FROM load_runs WHERE feed = 'airport' {run_filter}),
 flagged AS (
   SELECT b.*, r.run_id, r.started_at, {_q.first_bad_char('b.name', 'b.city')} AS special_char
   FROM airport_batches b JOIN runs r ON b.batch_date = r.batch_date),
