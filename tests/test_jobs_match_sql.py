@@ -38,6 +38,7 @@ CASES = [
     ("route_duplicate_rows", route.route_duplicate_rows, route.ROUTE_DUPLICATE_ROWS_SQL),
     ("route_scrub_counts", route.route_scrub_counts, route.ROUTE_SCRUB_COUNTS_SQL),
     ("batch_arrivals", runs.batch_arrivals, runs.BATCH_ARRIVALS_SQL),
+    ("run_batch_status", runs.run_batch_status, runs.RUN_BATCH_STATUS_SQL),
 ]
 
 
@@ -73,3 +74,40 @@ def test_approx_routes_within_five_percent(spark, sf):
     assert got.keys() == exact.keys()
     for d, n in exact.items():
         assert abs(got[d] - n) <= 0.05 * n
+
+
+def _python_plane_rows(folder, header=True):
+    """Brute force: Python's csv module over every stored line."""
+    import csv
+
+    import pyarrow.parquet as pq
+
+    out, ragged = [], []
+    for r in pq.read_table(f"{folder}/plane_lines.parquet").to_pylist():
+        line = r["line"]
+        if r["line_no"] == 1:
+            if header:
+                continue
+            line = line.lstrip("\ufeff")
+        if line.strip(" \t") == "":
+            continue
+        fields = next(csv.reader([line]))
+        vals = [f if f != "" else None for f in fields] + [None, None, None]
+        out.append(tuple(vals[:3]))
+        if header and len(fields) != 3:
+            ragged.append((r["file_name"], r["line_no"], len(fields), r["line"]))
+    return out, ragged
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_plane_jobs_match_python_csv(spark, sf):
+    from collections import Counter
+
+    from tidewater.plans import plane
+
+    folder = data_dir(sf)
+    rows, ragged = _python_plane_rows(folder)
+    assert Counter(tuple(r) for r in plane.plane_convert(spark, folder).collect()) == Counter(rows)
+    assert Counter(tuple(r) for r in plane.plane_ragged_lines(spark, folder).collect()) == Counter(ragged)
+    no_header, _ = _python_plane_rows(folder, header=False)
+    assert Counter(tuple(r) for r in plane.plane_scan_no_header(spark, folder).collect()) == Counter(no_header)
