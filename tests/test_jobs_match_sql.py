@@ -39,6 +39,8 @@ CASES = [
     ("route_scrub_counts", route.route_scrub_counts, route.ROUTE_SCRUB_COUNTS_SQL),
     ("batch_arrivals", runs.batch_arrivals, runs.BATCH_ARRIVALS_SQL),
     ("run_batch_status", runs.run_batch_status, runs.RUN_BATCH_STATUS_SQL),
+    ("feed_null_profile", runs.feed_null_profile, runs.FEED_NULL_PROFILE_SQL),
+    ("airline_key_collisions", airline.airline_key_collisions, airline.AIRLINE_KEY_COLLISIONS_SQL),
 ]
 
 

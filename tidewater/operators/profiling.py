@@ -35,3 +35,33 @@ def approx_distinct(df: DataFrame, cols: list[str], group_by: list[str] | None =
     if group_by:
         return df.groupBy(*group_by).agg(est)
     return df.agg(est)
+
+
+# Values treated as stand-ins for a missing value when profiling, compared after
+# trimming spaces and lower-casing: the empty string, null, none, backslash-N
+# (lower-cased to backslash-n), n/a and -.
+PLACEHOLDERS = ["", "null", "none", "\\n", "n/a", "-"]
+
+
+def null_profile(df: DataFrame, cols: list[str], group_by: list[str]) -> DataFrame:
+    """Per group and column: rows, NULL values and placeholder values.
+
+    One aggregation computes every count for every column at once (partial
+    aggregation before the shuffle), and the result is unpivoted to one row
+    per group and column.
+    """
+    aggs = [F.count(F.lit(1)).alias("__n")]
+    for c in cols:
+        placeholder = F.lower(F.trim(F.col(c))).isin(*PLACEHOLDERS)
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"__null__{c}"),
+                 F.count_if(F.coalesce(placeholder, F.lit(False))).alias(f"__ph__{c}")]
+    wide = df.groupBy(*group_by).agg(*aggs)
+    long = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"__null__{c}").alias("n_null"),
+                 F.col(f"__ph__{c}").alias("n_placeholder"))
+        for c in cols
+    ]))
+    return wide.select(*group_by, F.col("__n").alias("n_rows"), long.alias("s")).select(
+        *group_by, "s.column_name", F.col("n_rows").cast("bigint"), F.col("s.n_null").cast("bigint"),
+        F.col("s.n_placeholder").cast("bigint"),
+    )
