@@ -57,3 +57,15 @@ def test_compact_sink_file_count(spark, scratch):
     sink_parquet_compact(df, f"{scratch}/two", num_files=2)
     assert Generations(spark, scratch).count_files(f"{scratch}/two", ".parquet") == 2
     assert spark.read.parquet(f"{scratch}/two").count() == 1000
+
+
+def test_generation_visible_only_once_committed(spark, scratch):
+    gens = Generations(spark, f"{scratch}/t")
+    assert gens.current() is None and gens.next().endswith("g00000")
+    spark.range(3).write.parquet(gens.path(0))
+    assert gens.current() == gens.path(0)
+    os.makedirs(gens.path(1))                       # a rewrite in progress, not committed
+    spark.range(5).write.mode("overwrite").parquet(gens.path(1) + "/_temporary_probe")
+    assert gens.current() == gens.path(0)
+    gens.mark_complete(gens.path(1))
+    assert gens.current() == gens.path(1)
