@@ -100,19 +100,23 @@ def append_history(spark: SparkSession, rows, layout: "Layout") -> None:
 
 
 def scan_history(spark: SparkSession, history_root: str, contract: Contract, fmt: str = "parquet"):
-    """Every row appended so far, duplicates and replays included, with lineage columns."""
-    return read_history(spark, contract, Layout(history_root.rstrip("/").rsplit("/", 1)[0], fmt))
+    """Every row appended so far, duplicates and replays included, with lineage columns.
 
-
-def read_history(spark: SparkSession, contract: Contract, layout: "Layout"):
-    """The current history generation; an empty table before the first load."""
+    ``history_root`` holds the generation folders; the newest committed one
+    is read.
+    """
     from tidewater.sources.files import read_folder
 
-    path = layout.history(spark).current()
+    path = Generations(spark, history_root).current()
     schema = history_schema(contract)
     if path is None:
         return spark.createDataFrame([], schema).drop(SEGMENT)
-    return read_folder(spark, path, schema, layout.fmt).drop(SEGMENT)
+    return read_folder(spark, path, schema, fmt).drop(SEGMENT)
+
+
+def read_history(spark: SparkSession, contract: Contract, layout: "Layout"):
+    """The current history generation; an empty table before the first load."""
+    return scan_history(spark, layout.history_root, contract, layout.fmt)
 
 
 def compact_history(spark: SparkSession, contract: Contract, layout: "Layout") -> str:
