@@ -46,7 +46,7 @@ from tidewater.plans.layout import (
     rejects_schema,
 )
 from tidewater.plans import sqlparts as _q
-from tidewater.sinks.files import sink_parquet_compact, write_partitions
+from tidewater.sinks.files import sink_parquet_publish, write_partitions
 from tidewater.sources.generations import Generations
 from tidewater.sources.files import read_folder
 
@@ -233,7 +233,7 @@ def publish_snapshot(spark: SparkSession, contract: Contract, layout: Layout, ke
                      num_files: int | None = None) -> int:
     """Rebuild the snapshot from the whole history, replacing it; returns its row count."""
     snap, obs = counted(snapshot_from_history(read_history(spark, contract, layout), contract, key), "snapshot")
-    sink_parquet_compact(snap, layout.snapshot, num_files)
+    sink_parquet_publish(snap, layout.snapshot, num_files)
     return observed_rows(obs)
 
 
@@ -260,7 +260,7 @@ def merge_snapshot(spark: SparkSession, contract: Contract, layout: Layout, new_
     target = gens.next()
     state.write.mode("overwrite").parquet(target)
     snap, obs = counted(project_contract(spark.read.parquet(target), contract), "snapshot")
-    sink_parquet_compact(snap, layout.snapshot, num_files)
+    sink_parquet_publish(snap, layout.snapshot, num_files)
     return observed_rows(obs)
 
 

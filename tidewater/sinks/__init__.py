@@ -5,6 +5,7 @@ from tidewater.sinks.files import (
     sink_csv_overwrite,
     sink_parquet_compact,
     sink_parquet_overwrite,
+    sink_parquet_publish,
     write_partitions,
 )
 
@@ -13,5 +14,6 @@ __all__ = [
     "sink_csv_overwrite",
     "sink_parquet_compact",
     "sink_parquet_overwrite",
+    "sink_parquet_publish",
     "write_partitions",
 ]

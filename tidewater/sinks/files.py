@@ -41,6 +41,21 @@ def sink_parquet_compact(df: DataFrame, path: str, num_files: int | None = None)
     sink_parquet_overwrite(out, path)
 
 
+def sink_parquet_publish(df: DataFrame, path: str, num_files: int | None = None) -> None:
+    """Replace a published table with ``df``.
+
+    By default the files are written straight from ``df``'s partitions: a
+    table that comes out of a shuffle already has partitions sized by
+    adaptive execution, and one copied from a scan has files sized by its
+    input splits, so no further shuffle is spent.  ``num_files`` asks for an
+    exact file count instead.
+    """
+    if num_files:
+        sink_parquet_compact(df, path, num_files)
+    else:
+        sink_parquet_overwrite(df, path)
+
+
 def write_partitions(
     df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", rebalance: bool = True
 ) -> None:
