@@ -172,13 +172,22 @@ def upsert_metrics(history: DataFrame, rejects: DataFrame, runs: DataFrame,
 
 
 def key_versions(history: DataFrame, contract: Contract, key: str = KEY) -> DataFrame:
-    """Per key: history rows, distinct versions (NULLs equal), distinct runs, batch range."""
-    return history.groupBy(key).agg(
-        F.count(F.lit(1)).alias("loads"),
-        F.count_distinct(F.struct(*contract.names)).alias("versions"),
+    """Per key: history rows, distinct versions (NULLs equal), distinct runs, batch range.
+
+    History is first reduced to one row per (key, version, run) with its row
+    count and batch range -- a partial aggregate, so a key loaded millions of
+    times collapses map-side -- and the distinct counts then run over those
+    few rows per key.
+    """
+    per_version_run = history.groupBy(key, F.struct(*contract.names).alias("__version"), INGESTED_AT).agg(
+        F.count(F.lit(1)).alias("__n"), F.min(BATCH_DATE).alias("__first"), F.max(BATCH_DATE).alias("__last"),
+    )
+    return per_version_run.groupBy(key).agg(
+        F.sum("__n").cast("bigint").alias("loads"),
+        F.count_distinct("__version").alias("versions"),
         F.count_distinct(INGESTED_AT).alias("runs"),
-        F.min(BATCH_DATE).alias("first_batch"),
-        F.max(BATCH_DATE).alias("last_batch"),
+        F.min("__first").alias("first_batch"),
+        F.max("__last").alias("last_batch"),
     )
 
 
