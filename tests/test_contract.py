@@ -62,3 +62,11 @@ def test_contract_of():
     assert c.tagged("replace") == ["b"]
     with pytest.raises(ContractError):
         Contract.of("f", [("a", "float")])
+
+
+def test_copied_lines_count_once_and_conflicts_fail(spark):
+    copies = DIRTY + [("airport", 2, "name,String,special_character\r")]
+    assert load_contract(lines(spark, copies), "airport").names == ["airport_id", "name", "city", "source"]
+    clash = DIRTY + [("airport", 2, "label,String")]
+    with pytest.raises(ContractError):
+        load_contract(lines(spark, clash), "airport")

@@ -138,6 +138,8 @@ def contract_from_rows(feed: str, rows: list) -> Contract:
         raise ContractError(f"{feed}: no contract lines")
     rows = sorted(rows, key=lambda r: r["ordinal"])
     ordinals = [r["ordinal"] for r in rows]
+    if len(set(ordinals)) != len(ordinals):
+        raise ContractError(f"{feed}: different definitions for one column position in {ordinals}")
     if ordinals != list(range(1, len(rows) + 1)):
         raise ContractError(f"{feed}: ordinals {ordinals} do not run from 1 without gaps")
     specs = []
@@ -151,9 +153,10 @@ def contract_from_rows(feed: str, rows: list) -> Contract:
 def load_contract(lines: DataFrame, feed: str) -> Contract:
     """Parse one feed's contract lines and bring the definition to the driver.
 
-    Only the rows of ``feed`` are collected -- one per contract column.
+    Only the rows of ``feed`` are collected -- one per contract column; exact
+    copies of a line count once.
     """
-    parsed = parse_contract_lines(lines.where(F.col("feed") == feed))
+    parsed = parse_contract_lines(lines.where(F.col("feed") == feed)).distinct()
     rows = [r.asDict() for r in parsed.collect()]
     return contract_from_rows(feed, rows)
 
