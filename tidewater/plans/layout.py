@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from tidewater.contract import Contract
+from tidewater.operators.ranking import latest_per_key, newest_first
+from tidewater.sinks.files import write_partitions
+from tidewater.sources.files import read_folder
 from tidewater.sources.generations import Generations
 
 RUN_ID = "_run_id"
@@ -20,9 +24,7 @@ SEGMENT = "_segment"
 HISTORY_PARTITIONS = [BATCH_DATE, SEGMENT]
 
 
-def run_segment(run_id_col) -> "Column":
-    from pyspark.sql import functions as F
-
+def run_segment(run_id_col: Column) -> Column:
     return F.concat(F.lit("run-"), run_id_col.cast("string"))
 
 
@@ -88,10 +90,6 @@ def history_schema(contract: Contract) -> StructType:
 
 def append_history(spark: SparkSession, rows, layout: "Layout") -> None:
     """Add history rows (carrying ``_run_id``) as their runs' segments of the current generation."""
-    from pyspark.sql import functions as F
-
-    from tidewater.sinks.files import write_partitions
-
     gens = layout.history(spark)
     path = gens.current_or_first()
     write_partitions(rows.withColumn(SEGMENT, run_segment(F.col(RUN_ID))), path, HISTORY_PARTITIONS,
@@ -105,8 +103,6 @@ def scan_history(spark: SparkSession, history_root: str, contract: Contract, fmt
     ``history_root`` holds the generation folders; the newest committed one
     is read.
     """
-    from tidewater.sources.files import read_folder
-
     path = Generations(spark, history_root).current()
     schema = history_schema(contract)
     if path is None:
@@ -128,10 +124,6 @@ def compact_history(spark: SparkSession, contract: Contract, layout: "Layout") -
     generation becomes visible only once its write job has committed, so
     readers see the old files or the new ones, never both.
     """
-    from pyspark.sql import functions as F
-
-    from tidewater.sources.files import read_folder
-
     gens = layout.history(spark)
     source = gens.current()
     if source is None:
@@ -180,8 +172,6 @@ def append_audit(audit, path: str, feed: str | None = None,
     appends its rows again; :func:`read_audit` keeps the newest row per run
     and output, so the audit reflects the last completed attempt.
     """
-    from pyspark.sql import functions as F
-
     outputs = outputs or {}
     where = F.lit(None).cast("string")
     cols = F.lit(None).cast("array<string>")
@@ -200,8 +190,6 @@ def append_audit(audit, path: str, feed: str | None = None,
 
 def read_audit(spark: SparkSession, path: str, detailed: bool = False):
     """Newest audit row per run and output; ``detailed`` adds feed, path and columns."""
-    from tidewater.operators.ranking import latest_per_key, newest_first
-
     rows = spark.read.schema(AUDIT_FOLDER_SCHEMA).parquet(path)
     newest = latest_per_key(rows, ["run_id", "output"], newest_first("_written_at"))
     return newest.select(*AUDIT_COLUMNS, *(["feed", "path", "columns"] if detailed else []))
