@@ -351,7 +351,8 @@ def backfill_airport_runs(spark: SparkSession, contract: Contract, batches: Data
     ``batches`` holds the rows of all batch folders with a ``batch_date``
     column; ``runs`` holds ``run_id, batch_date, started_at``.  Rejects and
     history are written per run, the snapshot is rebuilt once from the whole
-    history, and the audit of every run is appended.  ``steps`` selects the
+    history, and the audit of every run, counted from the written folders, is
+    appended.  ``steps`` selects the
     outputs to write.  Returns the audit rows.
     """
     flagged = attach_runs(flag_batch(batches, contract), runs)
@@ -362,6 +363,10 @@ def backfill_airport_runs(spark: SparkSession, contract: Contract, batches: Data
         append_history(spark, history, layout)
     if "snapshot" in steps:
         publish_snapshot(spark, contract, layout, key, num_files)
+    if "rejects" in steps and "history" in steps:
+        # Audit what was written: narrow columns of the written folders, no
+        # second pass of the character check over the raw batches.
+        history, rejects = read_history(spark, contract, layout), read_rejects(spark, contract, layout)
     audit = run_audit(history, rejects, runs, key)
     if "audit" in steps:
         append_audit(audit, layout.audit, contract.feed, _audit_outputs(spark, contract, layout))
