@@ -352,8 +352,7 @@ def backfill_airport_runs(spark: SparkSession, contract: Contract, batches: Data
     column; ``runs`` holds ``run_id, batch_date, started_at``.  Rejects and
     history are written per run, the snapshot is rebuilt once from the whole
     history, and the audit of every run, counted from the written folders, is
-    appended.  ``steps`` selects the
-    outputs to write.  Returns the audit rows.
+    appended.  ``steps`` selects the outputs to write.  Returns the audit rows.
     """
     flagged = attach_runs(flag_batch(batches, contract), runs)
     rejects, history = rejected_rows(flagged, contract), accepted_rows(flagged, contract)
