@@ -237,3 +237,23 @@ def test_audit_records_paths_and_columns(spark, scratch):
     assert good.feed == "airport" and good.path.startswith(layout.history_root)
     assert bad.path == layout.rejects and "special_char" in bad.columns
     assert snap.columns == AIRPORT.names
+
+
+def test_empty_side_is_audited_as_zero(spark, scratch):
+    # Every airport row is rejected; every airline row is good.
+    bad_only = spark.createDataFrame([("20240101", "1", "A.", "X", "1"), ("20240101", "2", "B(", "Y", "2")],
+                                     "batch_date string, airport_id string, name string, city string, altitude string")
+    runs = spark.createDataFrame([(1, "20240101", dt.datetime(2024, 1, 2, tzinfo=UTC))],
+                                 "run_id long, batch_date string, started_at timestamp")
+    one, many = Layout(f"{scratch}/one"), Layout(f"{scratch}/many")
+    airport.load_airport_batch(spark, AIRPORT, bad_only.drop("batch_date"), 1, "20240101",
+                               dt.datetime(2024, 1, 2, tzinfo=UTC), one)
+    airport.backfill_airport_runs(spark, AIRPORT, bad_only, runs, many)
+    for layout in (one, many):
+        audit = {r.output: r.n_rows for r in read_audit(spark, layout.audit).collect()}
+        assert audit == {"good": 0, "bad": 2, "snapshot": 0}
+
+    good_only = spark.createDataFrame([("20240101", "1", "A", "Y")], "batch_date string, airline_id string, name string, active string")
+    layout = Layout(f"{scratch}/airline")
+    airline.replay_airline_runs(spark, AIRLINE, good_only, runs, layout)
+    assert {r.output: r.n_rows for r in read_audit(spark, layout.audit).collect()} == {"good": 1, "bad": 0}
