@@ -67,5 +67,6 @@ def test_generation_visible_only_once_committed(spark, scratch):
     os.makedirs(gens.path(1))                       # a rewrite in progress, not committed
     spark.range(5).write.mode("overwrite").parquet(gens.path(1) + "/_temporary_probe")
     assert gens.current() == gens.path(0)
+    assert gens.next().endswith("g00002")             # never reuse the unfinished folder
     gens.mark_complete(gens.path(1))
     assert gens.current() == gens.path(1)

@@ -30,20 +30,23 @@ class Generations:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def complete(self) -> list[int]:
-        """Generation numbers whose write job committed, oldest first."""
+    def _numbered(self) -> list[tuple[int, bool]]:
+        """Every generation folder as (number, committed), oldest first."""
         fs, p = self._fs_path(self.root)
         if not fs.exists(p):
             return []
         found = []
         for status in fs.listStatus(p):
             m = _GEN.match(status.getPath().getName())
-            if m and status.isDirectory() and any(
-                fs.exists(status.getPath().suffix("/" + marker)) for marker in MARKERS
-            ):
-                found.append(int(m.group(1)))
+            if m and status.isDirectory():
+                done = any(fs.exists(status.getPath().suffix("/" + marker)) for marker in MARKERS)
+                found.append((int(m.group(1)), done))
         return sorted(found)
 
+    def complete(self) -> list[int]:
+        """Generation numbers whose write job committed, oldest first."""
+        return [n for n, done in self._numbered() if done]
+
     def path(self, n: int) -> str:
         return f"{self.root}/g{n:05d}"
 
@@ -55,8 +58,9 @@ class Generations:
         return self.current() or self.path(0)
 
     def next(self) -> str:
-        done = self.complete()
-        return self.path(done[-1] + 1 if done else 0)
+        """A number above every existing folder, so a failed attempt is never reused."""
+        numbered = self._numbered()
+        return self.path(numbered[-1][0] + 1 if numbered else 0)
 
     def mark_complete(self, path: str) -> None:
         """Mark a generation folder complete after a partition-replacing write."""
