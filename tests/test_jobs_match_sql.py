@@ -41,6 +41,7 @@ CASES = [
     ("run_batch_status", runs.run_batch_status, runs.RUN_BATCH_STATUS_SQL),
     ("feed_null_profile", runs.feed_null_profile, runs.FEED_NULL_PROFILE_SQL),
     ("airline_key_collisions", airline.airline_key_collisions, airline.AIRLINE_KEY_COLLISIONS_SQL),
+    ("airport_change_log", airport.airport_change_log, airport.AIRPORT_CHANGE_LOG_SQL),
 ]
 
 

@@ -173,6 +173,29 @@ def upsert_metrics(history: DataFrame, rejects: DataFrame, runs: DataFrame,
     )
 
 
+def change_log(history: DataFrame, runs: DataFrame, contract: Contract, key: str = KEY) -> DataFrame:
+    """One row per key a run inserted or changed, naming the columns that changed.
+
+    Same reduction as :func:`upsert_metrics`: each run's winner per key,
+    compared with the key's previous winner; unchanged keys give no row.
+    """
+    others = [c for c in contract.names if c != key]
+    per_run = latest_per_key(history, [key, INGESTED_AT], newest_first(*others))
+    w = Window.partitionBy(key).orderBy(INGESTED_AT)
+    had = F.lag(F.lit(1)).over(w).isNotNull()
+    changed = F.filter(
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.lag(c).over(w)), F.lit(c)) for c in others]),
+        lambda x: x.isNotNull(),
+    )
+    marked = per_run.select(
+        RUN_ID, key, F.when(~had, "inserted").otherwise("updated").alias("change"),
+        F.when(had, changed).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+    )
+    out = marked.where((F.col("change") == "inserted") | (F.size("changed_columns") > 0))
+    r = runs.select(F.col("run_id").cast("bigint").alias(RUN_ID), "batch_date")
+    return out.join(r, RUN_ID).select(F.col(RUN_ID).alias("run_id"), "batch_date", key, "change", "changed_columns")
+
+
 def key_versions(history: DataFrame, contract: Contract, key: str = KEY) -> DataFrame:
     """Per key: history rows, distinct versions (NULLs equal), distinct runs, batch range.
 
@@ -462,6 +485,12 @@ def airport_upsert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
                           runs, contract)
 
 
+def airport_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the keys it inserted into or changed in the snapshot, and which columns."""
+    contract, batches, runs = _inputs(spark, data_dir)
+    return change_log(history_rows(contract, batches, runs), runs, contract)
+
+
 def airport_key_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     contract, batches, runs = _inputs(spark, data_dir)
     return key_versions(history_rows(contract, batches, runs), contract)
@@ -641,3 +670,18 @@ AIRPORT_LATEST_RAW_SQL = f"""SELECT {_q.cols(_A)} FROM (
 AIRPORT_REJECT_REASONS_SQL = f"""SELECT batch_date, special_char, CAST(count(*) AS BIGINT) AS n_rows FROM (
   SELECT batch_date, {_q.first_bad_char('name', 'city')} AS special_char FROM airport_batches)
 WHERE special_char <> '' GROUP BY batch_date, special_char"""
+
+AIRPORT_CHANGE_LOG_SQL = f"""WITH {_history_sql()},
+per_run AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY airport_id, _ingested_at ORDER BY {_q.desc_nulls_last(_OTHERS)}) AS rn
+    FROM history) WHERE rn = 1),
+cmp AS (
+  SELECT run_id, batch_date, airport_id, (lag(_ingested_at) OVER w) IS NULL AS ins,
+         list_filter([{', '.join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in _OTHERS)}],
+                     lambda x: x IS NOT NULL) AS changed
+  FROM (SELECT p.*, r.batch_date FROM per_run p JOIN runs r ON p.run_id = r.run_id)
+  WINDOW w AS (PARTITION BY airport_id ORDER BY _ingested_at))
+SELECT run_id, batch_date, airport_id, CASE WHEN ins THEN 'inserted' ELSE 'updated' END AS change,
+       CASE WHEN ins THEN CAST([] AS VARCHAR[]) ELSE changed END AS changed_columns
+FROM cmp WHERE ins OR len(changed) > 0"""
