@@ -257,3 +257,14 @@ def test_empty_side_is_audited_as_zero(spark, scratch):
     layout = Layout(f"{scratch}/airline")
     airline.replay_airline_runs(spark, AIRLINE, good_only, runs, layout)
     assert {r.output: r.n_rows for r in read_audit(spark, layout.audit).collect()} == {"good": 1, "bad": 0}
+
+
+def test_route_rerun_replaces_its_own_rows(spark, scratch):
+    batch = spark.createDataFrame([("ZQ", "0", "nullA"), ("AB", "1", "X")], "airline string, stops string, equipment string")
+    at = dt.datetime(2024, 1, 2, tzinfo=UTC)
+    for mode in ("append", "rebuild"):
+        layout = Layout(f"{scratch}/{mode}")
+        for _ in range(2):  # the same run, started twice
+            route.load_route_batch(spark, ROUTE, batch, 7, "20240101", at, layout, publish_mode=mode)
+        assert spark.read.parquet(layout.snapshot).count() == 2
+        assert route.read_history(spark, ROUTE, layout).count() == 2
