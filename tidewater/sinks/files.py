@@ -57,13 +57,15 @@ def sink_parquet_publish(df: DataFrame, path: str, num_files: int | None = None)
 
 
 def write_partitions(
-    df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", rebalance: bool = True
+    df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", rebalance: bool = False
 ) -> None:
     """Write ``df`` into ``path``, replacing only the partitions ``df`` holds.
 
     Re-running a load that wrote the same partitions replaces them instead of
     adding its rows twice, so a job restarted after a failure converges to the
-    state of one clean run.  Other partitions are never touched.
+    state of one clean run.  Other partitions are never touched.  Rows are
+    written straight from ``df``'s tasks; ``rebalance`` first groups them by
+    partition, for inputs that scatter each partition over many tasks.
     """
     out = df.hint("rebalance", *partition_by) if rebalance else df
     (
