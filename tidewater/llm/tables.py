@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tidewater.session import fresh_folder
 
@@ -13,3 +14,24 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = fresh_folder(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def text_key(column: str = "text") -> Column:
+    """A 16-byte fingerprint of a text; a null text counts as an empty one.
+
+    Together with ``doc_id`` it tells rows of a document table apart, also
+    where a ``doc_id`` is null or repeated.
+    """
+    return F.unhex(F.md5(F.coalesce(F.col(column), F.lit(""))))
+
+
+def picked(docs: DataFrame, chosen: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of ``docs`` named by ``doc_id`` and ``body`` in ``chosen``, each once, with columns ``extra`` of ``chosen``.
+
+    Of rows that repeat both a ``doc_id`` and its text, one is returned.
+    """
+    number, null = F.coalesce("doc_id", F.lit(0)), F.col("doc_id").isNull()
+    keys = ["_number", "_null", "_body"]
+    right = chosen.select(number.alias("_number"), null.alias("_null"), F.col("body").alias("_body"), *extra)
+    left = docs.withColumns({"_number": number, "_null": null, "_body": text_key()})
+    return left.join(right, keys).dropDuplicates(keys).select(*docs.columns, *extra)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
-from tidewater.llm.tables import written
+from tidewater.llm.tables import text_key, written
 from tidewater.llm.words import mix, shingles, text_slices
 from tidewater.sources import read_table
 
@@ -27,8 +27,8 @@ BANDS = 12
 BAND_ROWS = 4
 # A shingle in one of COMMON documents or more weighs less, down to 1 - DAMPING
 # for one that is in every document; all rarer ones weigh 1.
-COMMON = 100
-DAMPING = 0.25
+COMMON = 20
+DAMPING = 0.2
 
 _TABLE_BITS = 16
 _BLOCK = 1 << 16
@@ -222,14 +222,16 @@ def candidate_pairs(bodies: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The class of every document: ``doc_id``, ``class_id``, ``class_size``.
+    """The class of every document: ``doc_id``, ``class_id``, ``class_size``, ``kept``, ``body``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  The
     class is named after its smallest ``doc_id``.  Equal texts share a class.
     A null or empty text is alike to nothing: its row has its own ``doc_id`` as
-    the class and a size of 1.  A row repeated in ``docs`` is repeated in the result.
+    the class and a size of 1.  ``kept`` marks the one document of each class to
+    keep; ``body`` is the text's key, for rows that share a ``doc_id``.  A row
+    repeated in ``docs`` is repeated in the result.
     """
-    texts = docs.select("doc_id", "text", F.unhex(F.md5("text")).alias("body")).filter("text != ''")
+    texts = docs.select("doc_id", "text", text_key().alias("body")).filter("text != ''")
     common = common_shingles(docs.select("text").filter("text != ''"))
     sketches = written(
         texts.mapInArrow(_sketches(common), "doc_id long, body binary, buckets array<long>"), "near-duplicate-sketches"
@@ -256,12 +258,26 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     rooted = bodies.join(roots.withColumnRenamed("node", "body"), "body", "left").select(
         "body", "doc_id", "copies", F.coalesce("root", "body").alias("root")
     )
-    classes = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))
-    named = rooted.join(classes, "root").select("body", "class_id", "class_size")
-    alone = docs.filter("text is null or text = ''").select(
-        "doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("long").alias("class_size")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "body"))
+    classes = rooted.groupBy("root").agg(
+        F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"), first.alias("first")
+    )
+    named = rooted.select("root", "body").join(classes, "root").select("body", "class_id", "class_size", "first")
+    kept = F.expr("first.doc_id <=> doc_id and first.body = body")
+    return (
+        sketches.select("doc_id", "body")
+        .join(named, "body")
+        .select("doc_id", "class_id", "class_size", kept.alias("kept"), "body")
+        .unionByName(
+            docs.filter("text is null or text = ''").select(
+                "doc_id",
+                F.col("doc_id").alias("class_id"),
+                F.lit(1).cast("long").alias("class_size"),
+                F.lit(True).alias("kept"),
+                text_key().alias("body"),
+            )
+        )
     )
-    return sketches.select("doc_id", "body").join(named, "body").select("doc_id", "class_id", "class_size").unionByName(alone)
 
 
 def documents_near_duplicates(spark, data_dir: str) -> DataFrame:
