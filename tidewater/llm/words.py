@@ -78,10 +78,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the index of each text's first word, plus the end."""
-    data, bounds = text_bytes(pc.utf8_lower(texts))
-    values, starts, at = [], [], 0
+def find_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in the bytes of texts that start at ``bounds``, and the place of each word."""
+    values, starts, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
     while at < len(data):
         stop = min(len(data), at + BLOCK_BYTES)
         while stop < len(data) and BYTE_VALUES[data[stop]] and stop not in _near(bounds, stop):
@@ -100,9 +99,14 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             values.append(mix(np.add.reduceat(v, where) * inverse[where]))
             starts.append(where + at)
         at = stop
-    if not values:
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    return np.concatenate(values), np.searchsorted(np.concatenate(starts), bounds).astype(np.int64)
+    return np.concatenate(values), np.concatenate(starts)
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the index of each text's first word, plus the end."""
+    data, bounds = text_bytes(pc.utf8_lower(texts))
+    hashes, starts = find_words(data, bounds)
+    return hashes, np.searchsorted(starts, bounds).astype(np.int64)
 
 
 def _near(bounds: np.ndarray, at: int) -> np.ndarray:
