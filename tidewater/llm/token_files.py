@@ -23,7 +23,7 @@ from tidewater.session import fresh_folder
 from tidewater.sources import read_table
 
 END_ID = 1
-SEGMENT_BYTES = 1 << 22
+SEGMENT_BYTES = 1 << 24
 SEGMENTS = "part int, start long, doc_ids array<long>, n_tokens array<long>, ids binary"
 
 
