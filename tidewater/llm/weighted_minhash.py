@@ -245,8 +245,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     wanted = pairs.select("body").union(pairs.select("center")).distinct()
     wanted = wanted.join(bodies.select("body", "doc_id"), "body")
     found = texts.join(wanted.withColumnRenamed("body", "wanted"), "doc_id").filter("body = wanted")
+    found = found.dropDuplicates(["doc_id", "body"])
     bag = written(found.select("body", "text").mapInArrow(_packed, "body binary, bag binary"), "near-duplicate-bags")
-    bag = bag.dropDuplicates(["body"])
     compared = pairs.join(bag, "body").join(bag.select(F.col("body").alias("center"), F.col("bag").alias("center_bag")), "center")
     links = (
         compared.select("body", "center", "bag", "center_bag")
