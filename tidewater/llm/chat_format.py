@@ -6,7 +6,7 @@ everything else into a placeholder, whose attachment and number of tokens are
 recorded.  A message becomes ``<|role|>\n``, its parts, ``<|/turn|>\n``.
 
 Control strings of this and other templates inside a text (``<|``, ``<s>``,
-``</s>``, ``[INST]``, ``<<SYS>>`` and so on) get a backslash after their first
+``</s>``, ``[INST]``, ``<SYS>>`` and so on) get a backslash after their first
 character; those that have backslashes there already get one more, so that
 taking one away gives back any text.
 """
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CONTROL_REST = r"(?=\||/?s>|/?SYS>>|</?SYS>>|/?INST\])"
+CONTROL_REST = r"(?=\||/?s>|/?SYS>>|/?INST\])"
 END = "<|/turn|>\n"
 PART = "struct<kind:string,text:string,ref:string,width:int,height:int,seconds:double,pages:int>"
 

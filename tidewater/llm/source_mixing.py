@@ -62,11 +62,11 @@ def source_tilts(cells: DataFrame, targets: DataFrame) -> DataFrame:
     ``cells`` counts documents ``n`` by ``key`` and ``size``.  A Newton step that
     leaves the known bounds of a tilt is replaced by halving or doubling.
     """
-    scale = cells.groupBy("key").agg((F.sum(F.expr("n * size * double(size)")) / F.sum(F.expr("n * size"))).alias("scale"))
+    scale = cells.groupBy("key").agg(F.try_divide(F.sum(F.expr("n * size * double(size)")), F.sum(F.expr("n * size"))).alias("scale"))
     full = F.col("target") >= F.col("source_size") * LIMIT * (1 - 1e-9)
     state = targets.join(scale, "key").select(
         "key", "source_size", "target", F.coalesce("scale", F.lit(1.0)).alias("scale"),
-        F.when(~full, F.log(F.col("target") / (F.col("source_size") * LIMIT - F.col("target")))).alias("tilt"),
+        F.when(~full, F.log(F.try_divide("target", F.col("source_size") * LIMIT - F.col("target")))).alias("tilt"),
         F.lit(None).cast("double").alias("low"), F.lit(None).cast("double").alias("high"), F.lit(1.0).alias("error"),
     )
     state = written(state, "mixing-tilts")
@@ -84,7 +84,7 @@ def source_tilts(cells: DataFrame, targets: DataFrame) -> DataFrame:
         over = F.col("taken") > F.col("target")
         low = F.when(over, F.col("low")).otherwise(F.col("tilt"))
         high = F.when(over, F.col("tilt")).otherwise(F.col("high"))
-        newton = F.col("tilt") - (F.col("taken") - F.col("target")) / F.col("slope")
+        newton = F.col("tilt") - F.try_divide(F.col("taken") - F.col("target"), "slope")
         away = F.when(over, F.col("tilt") - 1 - F.abs("tilt")).otherwise(F.col("tilt") + 1 + F.abs("tilt"))
         reach = 2 + 2 * F.abs("tilt")
         inside = (F.col("slope") > 0) & newton.between(
