@@ -143,9 +143,8 @@ def test_route_replay_duplicates_and_matches_backfill(spark, scratch):
     for r in runs.orderBy("started_at").collect():
         route.load_route_batch(spark, ROUTE, batches.where(F.col("batch_date") == r.batch_date).drop("batch_date"),
                                r.run_id, r.batch_date, r.started_at, appended, publish_mode="append")
-    assert rows(spark.read.parquet(appended.snapshot).select(*ROUTE.names)) == rows(spark.read.parquet(one.snapshot))
-    published = rows(spark.read.parquet(one.snapshot))
-    assert published == rows(spark.read.parquet(many.snapshot))
+    published = rows(route.read_published(spark, ROUTE, one))
+    assert published == rows(route.read_published(spark, ROUTE, many)) == rows(route.read_published(spark, ROUTE, appended))
     assert published == Counter({("ZQ", "0", "A"): 2, (None, None, None): 2, ("NULL", "1", "aned"): 1})
     assert rows(read_audit(spark, one.audit)) == rows(read_audit(spark, many.audit))
 

@@ -110,11 +110,12 @@ def parse_contract_lines(lines: DataFrame) -> DataFrame:
         )
     )
     rules = F.filter(F.slice(fields, 3, F.greatest(F.size(fields) - 2, F.lit(0))), lambda r: r != "")
-    return lines.select(
+    # In a filter, the check also runs where no one reads the type.
+    return lines.where(checked_type.isNotNull()).select(
         F.col("feed"),
         F.col("line_no").cast("int").alias("ordinal"),
         F.get(fields, 0).alias("column_name"),
-        checked_type.cast("string").alias("declared_type"),
+        declared.alias("declared_type"),
         rules.alias("rules"),
     )
 

@@ -2,10 +2,9 @@
 
 A run schedule holds one row per job invocation -- a few per feed per day --
 while batch tables hold the data.  Joining on ``batch_date`` with a shuffle
-would send each date to a single task (a feed has only a few hundred dates),
-so the schedule is broadcast instead and every batch partition joins locally.
-The schedule is broadcast only after its row count is checked against a
-bound; beyond it the join falls back to a shuffle join that AQE can split.
+would send each date to a single task (a feed has only a few hundred dates).
+Spark broadcasts the schedule while it is below ``autoBroadcastJoinThreshold``;
+beyond that, adaptive execution splits the busy dates of the shuffle join.
 """
 
 from __future__ import annotations
@@ -13,16 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most run rows we broadcast: a century of hourly runs is under a million.
-MAX_BROADCAST_RUNS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_RUNS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def feed_runs(load_runs: DataFrame, feed: str, before=None) -> DataFrame:
     """The runs of one feed, optionally only those started before an instant."""
     runs = load_runs.where(F.col("feed") == feed)
@@ -31,7 +20,7 @@ def feed_runs(load_runs: DataFrame, feed: str, before=None) -> DataFrame:
     return runs.select("run_id", "batch_date", "started_at")
 
 
-def attach_runs(batches: DataFrame, runs: DataFrame, max_rows: int = MAX_BROADCAST_RUNS) -> DataFrame:
+def attach_runs(batches: DataFrame, runs: DataFrame) -> DataFrame:
     """Each batch row once per run that loaded its ``batch_date``.
 
     Runs whose date has no rows contribute nothing (such a run fails and
@@ -40,5 +29,5 @@ def attach_runs(batches: DataFrame, runs: DataFrame, max_rows: int = MAX_BROADCA
     r = runs.select(
         F.col("run_id"), F.col("batch_date").alias("__run_date"), F.col("started_at")
     )
-    joined = batches.join(bounded_broadcast(r, max_rows), F.col("batch_date") == F.col("__run_date"))
+    joined = batches.join(r, F.col("batch_date") == F.col("__run_date"))
     return joined.drop("__run_date")

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from tidewater.contract import Contract, load_contract
 from tidewater.functions.casts import strict_decimal
@@ -54,6 +55,7 @@ from tidewater.sources.files import read_folder, read_table
 
 FEED = "airport"
 KEY = "airport_id"
+DIFF_START = "2024-01-01T00:00:00Z"
 REJECT_EXTRA = [SPECIAL_CHAR, "batch_date"]
 
 
@@ -127,11 +129,11 @@ def run_audit(history: DataFrame, rejects: DataFrame, runs: DataFrame, key: str
     r = runs.select(F.col("run_id").cast("bigint").alias(RUN_ID), "batch_date", "started_at")
     found = counts.join(r, RUN_ID)
 
-    first = history.groupBy(key).agg(F.min(INGESTED_AT).alias("first_at"))
-    new_keys = first.groupBy("first_at").agg(F.count(F.lit(1)).alias("new_keys"))
-    sized = found.join(new_keys, found.started_at == new_keys.first_at, "left").na.fill(0, ["new_keys"])
+    first = history.groupBy(key).agg(F.min(F.struct(INGESTED_AT, RUN_ID)).getField(RUN_ID).alias(RUN_ID))
+    new_keys = first.groupBy(RUN_ID).agg(F.count(F.lit(1)).alias("new_keys"))
+    sized = found.join(new_keys, RUN_ID, "left").na.fill(0, ["new_keys"])
     # One row per run, so a single ordered window is cheap.
-    cum = Window.orderBy("started_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = Window.orderBy("started_at", RUN_ID).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sized = sized.withColumn("snapshot", F.sum("new_keys").over(cum))
 
     outputs = F.explode(
@@ -155,9 +157,9 @@ def upsert_metrics(history: DataFrame, rejects: DataFrame, runs: DataFrame,
     key's runs.
     """
     others = [c for c in contract.names if c != key]
-    per_run = latest_per_key(history, [key, INGESTED_AT], newest_first(*others))
+    per_run = latest_per_key(history, [key, RUN_ID], newest_first(*others))
     row = F.struct(*others)
-    w = Window.partitionBy(key).orderBy(INGESTED_AT)
+    w = Window.partitionBy(key).orderBy(INGESTED_AT, RUN_ID)
     had = F.lag(F.lit(1)).over(w).isNotNull()
     same = F.coalesce(row.eqNullSafe(F.lag(row).over(w)), F.lit(False))
     kind = F.when(~had, "inserted").when(same, "unchanged").otherwise("updated")
@@ -180,8 +182,8 @@ def change_log(history: DataFrame, runs: DataFrame, contract: Contract, key: str
     compared with the key's previous winner; unchanged keys give no row.
     """
     others = [c for c in contract.names if c != key]
-    per_run = latest_per_key(history, [key, INGESTED_AT], newest_first(*others))
-    w = Window.partitionBy(key).orderBy(INGESTED_AT)
+    per_run = latest_per_key(history, [key, RUN_ID], newest_first(*others))
+    w = Window.partitionBy(key).orderBy(INGESTED_AT, RUN_ID)
     had = F.lag(F.lit(1)).over(w).isNotNull()
     changed = F.filter(
         F.array(*[F.when(~F.col(c).eqNullSafe(F.lag(c).over(w)), F.lit(c)) for c in others]),
@@ -204,13 +206,13 @@ def key_versions(history: DataFrame, contract: Contract, key: str = KEY) -> Data
     times collapses map-side -- and the distinct counts then run over those
     few rows per key.
     """
-    per_version_run = history.groupBy(key, F.struct(*contract.names).alias("__version"), INGESTED_AT).agg(
+    per_version_run = history.groupBy(key, F.struct(*contract.names).alias("__version"), RUN_ID).agg(
         F.count(F.lit(1)).alias("__n"), F.min(BATCH_DATE).alias("__first"), F.max(BATCH_DATE).alias("__last"),
     )
     return per_version_run.groupBy(key).agg(
         F.sum("__n").cast("bigint").alias("loads"),
         F.count_distinct("__version").alias("versions"),
-        F.count_distinct(INGESTED_AT).alias("runs"),
+        F.count_distinct(RUN_ID).alias("runs"),
         F.min("__first").alias("first_batch"),
         F.max("__last").alias("last_batch"),
     )
@@ -235,11 +237,26 @@ def top_altitude_per_country(snapshot: DataFrame) -> DataFrame:
     return top.select("country", KEY, "name", "altitude")
 
 
-def latest_raw(batches: DataFrame, contract: Contract, key: str = KEY) -> DataFrame:
+def latest_raw(batches: DataFrame, key: str = KEY) -> DataFrame:
     """Newest raw row per exact-text key across all batches, ties by the other columns."""
+    names = [c for c in batches.columns if c not in ("batch_date", "file_name")]
+    winners = latest_per_key(batches, [key], newest_first("batch_date", *[c for c in names if c != key]))
+    return winners.select(*names)
+
+
+def snapshot_diff(before: DataFrame, after: DataFrame, contract: Contract, key: str = KEY) -> DataFrame:
+    """Keys whose snapshot row differs between two snapshots, with both versions.
+
+    ``change`` is ``inserted`` for keys that only ``after`` has, else
+    ``updated``; a NULL key is one key, and NULLs compare equal.
+    """
     others = [c for c in contract.names if c != key]
-    winners = latest_per_key(batches, [key], newest_first("batch_date", *others))
-    return project_contract(winners, contract)
+    old = before.select(F.col(key).alias("__key"), F.struct(*others).alias("__old"))
+    new = after.select(key, F.struct(*others).alias("__new"))
+    both = new.join(old, new[key].eqNullSafe(old["__key"]), "left").where(~F.col("__new").eqNullSafe(F.col("__old")))
+    change = F.when(F.col("__old").isNull(), "inserted").otherwise("updated")
+    versions = [F.col(f"__{age}.{c}").alias(f"{age}_{c}") for c in others for age in ("old", "new")]
+    return both.select(key, change.alias("change"), *versions)
 
 
 def special_char_flags(batches: DataFrame, contract: Contract) -> DataFrame:
@@ -271,27 +288,55 @@ def publish_snapshot(spark: SparkSession, contract: Contract, layout: Layout, ke
     return observed_rows(obs)
 
 
-def merge_snapshot(spark: SparkSession, contract: Contract, layout: Layout, new_rows: DataFrame,
+def _runs_path(state: str) -> str:
+    return f"{state}-runs"
+
+
+def _merged_runs(spark: SparkSession, state: str) -> DataFrame:
+    return spark.read.schema(f"{RUN_ID} long").parquet(_runs_path(state))
+
+
+def _state_schema(contract: Contract) -> StructType:
+    return StructType([*contract.text_schema().fields, StructField(INGESTED_AT, TimestampType())])
+
+
+def reset_snapshot_state(spark: SparkSession, contract: Contract, layout: Layout, runs: DataFrame) -> None:
+    """Make the next merge start over if any of ``runs`` is in the merge state; call it before rewriting them."""
+    gens = Generations(spark, layout.snapshot_state)
+    current = gens.current()
+    if current is None:
+        return
+    ids = runs.select(F.col("run_id").cast("bigint").alias(RUN_ID))
+    if not _merged_runs(spark, current).join(ids, RUN_ID, "left_semi").isEmpty():
+        target = gens.next()
+        spark.createDataFrame([], f"{RUN_ID} long").write.parquet(_runs_path(target))
+        spark.createDataFrame([], _state_schema(contract)).write.parquet(target)
+
+
+def merge_snapshot(spark: SparkSession, contract: Contract, layout: Layout,
                    key: str = KEY, num_files: int | None = None) -> int:
-    """Advance the snapshot by one run's accepted rows instead of re-ranking all history.
+    """Advance the snapshot by the runs it lacks instead of re-ranking all history.
 
     The newest history row per key is kept, with its load stamp, as numbered
-    generations under ``layout.snapshot_state``; a run merges its rows into
-    the newest generation and writes the next one, then publishes it.  Work
-    per run is proportional to the snapshot plus the batch, not to the whole
-    history.  Because "newest per key" is idempotent, merging the same run
-    twice gives the same state.  Without a state yet, it is built from the
-    whole history once.
+    generations under ``layout.snapshot_state``, each with the ids of the runs
+    it holds.  All runs of the history that are not among these are merged
+    into the newest generation, so runs that were backfilled, or that stopped
+    before they published, come in with the next one.  Work per run is
+    proportional to the snapshot plus those runs, not to the whole history.
+    Without a state, or after :func:`reset_snapshot_state`, that is everything.
     """
     gens = Generations(spark, layout.snapshot_state)
     current = gens.current()
     cols = [*contract.names, INGESTED_AT]
-    if current is None:
-        rows = read_history(spark, contract, layout).select(*cols)
-    else:
-        rows = spark.read.parquet(current).select(*cols).unionByName(new_rows.select(*cols))
-    state = latest_per_key(rows, [key], snapshot_order(contract, key))
+    history = read_history(spark, contract, layout)
+    rows = history
+    if current is not None:
+        rows = history.join(_merged_runs(spark, current), RUN_ID, "left_anti").select(*cols)
+        rows = spark.read.schema(_state_schema(contract)).parquet(current).unionByName(rows)
+    state = latest_per_key(rows.select(*cols), [key], snapshot_order(contract, key))
     target = gens.next()
+    # Written first: a state counts once it is complete, and then has its runs.
+    history.select(RUN_ID).distinct().write.parquet(_runs_path(target))
     state.write.mode("overwrite").parquet(target)
     snap, obs = counted(project_contract(spark.read.parquet(target), contract), "snapshot")
     sink_parquet_publish(snap, layout.snapshot, num_files)
@@ -307,9 +352,9 @@ def _audit_outputs(spark: SparkSession, contract: Contract, layout: Layout) -> d
     }
 
 
-def _write_rejects(rejects: DataFrame, contract: Contract, layout: Layout) -> None:
+def _write_rejects(rejects: DataFrame, contract: Contract, layout: Layout, rebalance: bool = False) -> None:
     write_partitions(rejects.select(*contract.names, *REJECT_EXTRA, RUN_ID), layout.rejects, [RUN_ID], layout.fmt,
-                     rebalance=False)
+                     rebalance)
 
 
 def _as_column(value) -> F.Column:
@@ -343,11 +388,12 @@ def load_airport_batch(spark: SparkSession, contract: Contract, batch: DataFrame
         if "rejects" in steps:
             _write_rejects(rejects, contract, layout)
         if "history" in steps:
+            reset_snapshot_state(spark, contract, layout, spark.createDataFrame([(int(run_id),)], "run_id long"))
             append_history(spark, history, layout)
         if "snapshot" not in steps:
             return audit_rows(spark, [])
         if snapshot == "merge":
-            n_snapshot = merge_snapshot(spark, contract, layout, history, key)
+            n_snapshot = merge_snapshot(spark, contract, layout, key)
         else:
             n_snapshot = publish_snapshot(spark, contract, layout, key)
         if "rejects" not in steps:
@@ -380,9 +426,10 @@ def backfill_airport_runs(spark: SparkSession, contract: Contract, batches: Data
     flagged = attach_runs(flag_batch(batches, contract), runs)
     rejects, history = rejected_rows(flagged, contract), accepted_rows(flagged, contract)
     if "rejects" in steps:
-        _write_rejects(rejects, contract, layout)
+        _write_rejects(rejects, contract, layout, rebalance=True)
     if "history" in steps:
-        append_history(spark, history, layout)
+        reset_snapshot_state(spark, contract, layout, runs)
+        append_history(spark, history, layout, rebalance=True)
     if "snapshot" in steps:
         publish_snapshot(spark, contract, layout, key, num_files)
     if "rejects" in steps and "history" in steps:
@@ -469,6 +516,26 @@ def airport_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(contract.text_schema()).parquet(layout.snapshot)
 
 
+def airport_snapshot_diff(spark: SparkSession, data_dir: str, first: int | None = None,
+                          second: int | None = None) -> DataFrame:
+    """What changed in the snapshot between two runs.
+
+    By default the last run before 2024 and the last of all; without such a run, its snapshot is empty.
+    """
+    contract, batches, runs = _inputs(spark, data_dir)
+    at = F.struct("started_at", "run_id")
+
+    def upto(run: int | None, default: DataFrame) -> DataFrame:
+        last = (default if run is None else runs.where(F.col("run_id") == run)).agg(F.max(at).alias("last"))
+        return runs.join(F.broadcast(last), at <= F.col("last")).drop("last")
+
+    early = runs.where(F.col("started_at") < F.lit(DIFF_START).cast("timestamp"))
+    snapshots = [
+        snapshot_from_history(history_rows(contract, batches, r), contract) for r in (upto(first, early), upto(second, runs))
+    ]
+    return snapshot_diff(*snapshots, contract)
+
+
 def airport_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     contract, batches, runs = _inputs(spark, data_dir)
     return reject_rows(contract, batches, runs).select(*contract.names, SPECIAL_CHAR)
@@ -539,8 +606,7 @@ def airport_typed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_latest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    contract, batches, _ = _inputs(spark, data_dir)
-    return latest_raw(batches, contract)
+    return latest_raw(read_table(spark, data_dir, "airport_batches"))
 
 
 def airport_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ INGESTED_AT = "_ingested_at"
 # merges a date's segments into one 'compacted' segment.
 SEGMENT = "_segment"
 HISTORY_PARTITIONS = [BATCH_DATE, SEGMENT]
+COMPACTED = "compacted"
 
 
 def run_segment(run_id_col: Column) -> Column:
@@ -88,13 +89,38 @@ def history_schema(contract: Contract) -> StructType:
     return StructType(fields)
 
 
-def append_history(spark: SparkSession, rows, layout: "Layout") -> None:
-    """Add history rows (carrying ``_run_id``) as their runs' segments of the current generation."""
+def append_history(spark: SparkSession, rows, layout: "Layout", rebalance: bool = False) -> None:
+    """Add history rows (carrying ``_run_id``) as their runs' segments of the current generation.
+
+    ``rebalance`` groups the rows by segment first, for many runs in one write.
+    Where a compaction has replaced the generation meanwhile, the rows are
+    written to the new one as well.
+    """
     gens = layout.history(spark)
     path = gens.current_or_first()
-    write_partitions(rows.withColumn(SEGMENT, run_segment(F.col(RUN_ID))), path, HISTORY_PARTITIONS,
-                     layout.fmt, rebalance=False)
-    gens.mark_complete(path)
+    while True:
+        write_partitions(rows.withColumn(SEGMENT, run_segment(F.col(RUN_ID))), path, HISTORY_PARTITIONS,
+                         layout.fmt, rebalance)
+        gens.mark_complete(path)
+        now = gens.current_or_first()
+        if now == path:
+            return
+        path = now
+
+
+def _own_segments(spark: SparkSession, path: str) -> set[str]:
+    """Segments of single runs in a generation, as ``<batch date folder>/<segment folder>``."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH_DATE}=*/{SEGMENT}=run-*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return {"/".join(str(f.getPath().toString()).split("/")[-2:]) for f in found}
+
+
+def _read_generation(spark: SparkSession, path: str, contract: Contract, fmt: str):
+    """Rows of a generation; compacted rows of a run that has its own segment again are out of date."""
+    rows = read_folder(spark, path, history_schema(contract), fmt)
+    again = [int(s.rpartition("run-")[2]) for s in _own_segments(spark, path) if s.rpartition("run-")[2].isdigit()]
+    stale = spark.createDataFrame([(r,) for r in again], f"{RUN_ID} long").withColumn(SEGMENT, F.lit(COMPACTED))
+    return rows.join(F.broadcast(stale), [RUN_ID, SEGMENT], "left_anti").select(*rows.columns) if again else rows
 
 
 def scan_history(spark: SparkSession, history_root: str, contract: Contract, fmt: str = "parquet"):
@@ -107,7 +133,7 @@ def scan_history(spark: SparkSession, history_root: str, contract: Contract, fmt
     schema = history_schema(contract)
     if path is None:
         return spark.createDataFrame([], schema).drop(SEGMENT)
-    return read_folder(spark, path, schema, fmt).drop(SEGMENT)
+    return _read_generation(spark, path, contract, fmt).drop(SEGMENT)
 
 
 def read_history(spark: SparkSession, contract: Contract, layout: "Layout"):
@@ -122,14 +148,16 @@ def compact_history(spark: SparkSession, contract: Contract, layout: "Layout") -
     are rebalanced on the batch date so adaptive execution sizes the files:
     small dates share a task, a large date is split across several.  The new
     generation becomes visible only once its write job has committed, so
-    readers see the old files or the new ones, never both.
+    readers see the old files or the new ones, never both.  Runs appended to
+    the old generation while it was rewritten are copied to the new one.
     """
     gens = layout.history(spark)
     source = gens.current()
     if source is None:
         raise FileNotFoundError(f"no history under {layout.history_root}")
     target = gens.next()
-    rows = read_folder(spark, source, history_schema(contract), layout.fmt).withColumn(SEGMENT, F.lit("compacted"))
+    before = _own_segments(spark, source)
+    rows = _read_generation(spark, source, contract, layout.fmt).withColumn(SEGMENT, F.lit(COMPACTED))
     (
         rows.hint("rebalance", BATCH_DATE)
         .write.format(layout.fmt)
@@ -137,6 +165,11 @@ def compact_history(spark: SparkSession, contract: Contract, layout: "Layout") -
         .partitionBy(*HISTORY_PARTITIONS)
         .save(target)
     )
+    late = sorted(_own_segments(spark, source) - before)
+    if late:
+        segments = [s.rpartition("=")[2] for s in late]
+        rows = read_folder(spark, source, history_schema(contract), layout.fmt).where(F.col(SEGMENT).isin(segments))
+        write_partitions(rows, target, HISTORY_PARTITIONS, layout.fmt)
     return target
 
 

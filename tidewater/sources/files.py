@@ -23,15 +23,18 @@ CSV_OPTIONS = {
 
 
 def scan_contract_csv(
-    spark: SparkSession, path: str, contract: Contract, header: bool = False
+    spark: SparkSession, path: str, contract: Contract, header: bool = False, multi_line: bool = False
 ) -> DataFrame:
     """Read CSV files by position into the contract's columns, all as text.
 
     Empty fields become NULL; ``\\N`` stays text; short rows are padded with
-    NULL and long rows cut.  Nothing is inferred.
+    NULL and long rows cut.  Nothing is inferred.  ``multi_line`` is for files
+    whose quoted values hold line breaks and whose lines end in LF; each is
+    then read by one task.
     """
+    reader = spark.read.option("multiLine", "true").option("lineSep", "\n") if multi_line else spark.read
     return (
-        spark.read.schema(contract.text_schema())
+        reader.schema(contract.text_schema())
         .options(**CSV_OPTIONS)
         .option("header", str(header).lower())
         .option("mode", "PERMISSIVE")
@@ -57,6 +60,7 @@ def scan_dated_batch(
     as_of: _dt.date | None = None,
     lag_days: int = 1,
     header: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read only the folder ``<base>/<feed>/<yyyyMMdd>/`` and tag rows with ``batch_date``.
 
@@ -67,7 +71,7 @@ def scan_dated_batch(
         if as_of is None:
             raise ValueError("give batch_date or as_of")
         batch_date = batch_date_for(as_of, lag_days)
-    df = scan_contract_csv(spark, batch_folder(base, feed, batch_date) + "/*.csv", contract, header)
+    df = scan_contract_csv(spark, batch_folder(base, feed, batch_date) + "/*.csv", contract, header, multi_line)
     return df.withColumn("batch_date", F.lit(batch_date))
 
 
@@ -76,13 +80,13 @@ FOLDER_DATE = r"/(?:batch_date=)?([0-9]{8})/[^/]+$"
 
 
 def scan_batch_folders(spark: SparkSession, base: str, feed: str, contract: Contract,
-                       header: bool = False) -> DataFrame:
+                       header: bool = False, multi_line: bool = False) -> DataFrame:
     """Read every dated folder ``<base>/<feed>/<yyyyMMdd>/*.csv`` at once, for backfills.
 
     Each row carries the ``batch_date`` of the folder it came from, taken
     from the file path.
     """
-    df = scan_contract_csv(spark, f"{base.rstrip('/')}/{feed}/*/*.csv", contract, header)
+    df = scan_contract_csv(spark, f"{base.rstrip('/')}/{feed}/*/*.csv", contract, header, multi_line)
     return df.withColumn("batch_date", F.regexp_extract(F.col("_metadata.file_path"), FOLDER_DATE, 1))
 
 
@@ -96,6 +100,7 @@ def read_folder(spark: SparkSession, path: str, schema: StructType, fmt: str = "
 
     For CSV the NULL marker is set to a character that never occurs in text,
     so an unquoted empty field reads back as NULL and a quoted one as ''.
+    Quoted values may hold line breaks.
     """
     reader = spark.read.schema(schema)
     if fmt == "csv":
@@ -103,6 +108,8 @@ def read_folder(spark: SparkSession, path: str, schema: StructType, fmt: str = "
             reader.options(**CSV_OPTIONS)
             .option("header", "false")
             .option("nullValue", "\u0000")
+            .option("multiLine", "true")
+            .option("lineSep", "\n")
             .csv(path)
         )
     return reader.format(fmt).load(path)
