@@ -4,7 +4,7 @@ import pytest
 
 from conftest import data_dir
 from helpers import assert_same, duck
-from tidewater.plans import airline, airport, route, runs
+from tidewater.plans import airline, airport, airport_review, network, route, runs
 from tidewater.plans.contracts import PARSE_FEED_CONTRACTS_SQL, parse_feed_contracts
 
 CASES = [
@@ -42,6 +42,9 @@ CASES = [
     ("feed_null_profile", runs.feed_null_profile, runs.FEED_NULL_PROFILE_SQL),
     ("airline_key_collisions", airline.airline_key_collisions, airline.AIRLINE_KEY_COLLISIONS_SQL),
     ("airport_change_log", airport.airport_change_log, airport.AIRPORT_CHANGE_LOG_SQL),
+    ("airport_version_periods", airport_review.airport_version_periods, airport_review.AIRPORT_VERSION_PERIODS_SQL),
+    ("airport_reject_reprocess", airport_review.airport_reject_reprocess, airport_review.AIRPORT_REJECT_REPROCESS_SQL),
+    ("route_resolve_references", network.route_resolve_references, network.ROUTE_RESOLVE_REFERENCES_SQL),
 ]
 
 

@@ -352,7 +352,7 @@ def _audit_outputs(spark: SparkSession, contract: Contract, layout: Layout) -> d
     }
 
 
-def _write_rejects(rejects: DataFrame, contract: Contract, layout: Layout, rebalance: bool = False) -> None:
+def write_rejects(rejects: DataFrame, contract: Contract, layout: Layout, rebalance: bool = False) -> None:
     write_partitions(rejects.select(*contract.names, *REJECT_EXTRA, RUN_ID), layout.rejects, [RUN_ID], layout.fmt,
                      rebalance)
 
@@ -386,7 +386,7 @@ def load_airport_batch(spark: SparkSession, contract: Contract, batch: DataFrame
         rejects, bad_obs = counted(rejected_rows(flagged, contract), "bad")
         history, good_obs = counted(accepted_rows(flagged, contract), "good")
         if "rejects" in steps:
-            _write_rejects(rejects, contract, layout)
+            write_rejects(rejects, contract, layout)
         if "history" in steps:
             reset_snapshot_state(spark, contract, layout, spark.createDataFrame([(int(run_id),)], "run_id long"))
             append_history(spark, history, layout)
@@ -426,7 +426,7 @@ def backfill_airport_runs(spark: SparkSession, contract: Contract, batches: Data
     flagged = attach_runs(flag_batch(batches, contract), runs)
     rejects, history = rejected_rows(flagged, contract), accepted_rows(flagged, contract)
     if "rejects" in steps:
-        _write_rejects(rejects, contract, layout, rebalance=True)
+        write_rejects(rejects, contract, layout, rebalance=True)
     if "history" in steps:
         reset_snapshot_state(spark, contract, layout, runs)
         append_history(spark, history, layout, rebalance=True)
@@ -452,8 +452,8 @@ def backfill_airport_runs(spark: SparkSession, contract: Contract, batches: Data
 # ``batch_date`` folder).
 
 
-def _inputs(spark: SparkSession, data_dir: str, before=None):
-
+def load_inputs(spark: SparkSession, data_dir: str, before=None) -> tuple[Contract, DataFrame, DataFrame]:
+    """The airport contract, all batch rows and the runs, if need be only those started before an instant."""
     contract = load_contract(read_table(spark, data_dir, "feed_contracts"), FEED)
     batches = read_table(spark, data_dir, "airport_batches")
     runs = feed_runs(read_table(spark, data_dir, "load_runs"), FEED, before)
@@ -462,7 +462,7 @@ def _inputs(spark: SparkSession, data_dir: str, before=None):
 
 def airport_validate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all airport runs into a fresh target and return the published snapshot."""
-    contract, batches, runs = _inputs(spark, data_dir)
+    contract, batches, runs = load_inputs(spark, data_dir)
     layout = Layout(fresh_folder(spark, "airport-load"))
     backfill_airport_runs(spark, contract, batches, runs, layout)
     return read_folder(spark, layout.snapshot, contract.text_schema())
@@ -470,7 +470,7 @@ def airport_validate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_accepted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all airport runs and return the history folder as written."""
-    contract, batches, runs = _inputs(spark, data_dir)
+    contract, batches, runs = load_inputs(spark, data_dir)
     layout = Layout(fresh_folder(spark, "airport-history"))
     backfill_airport_runs(spark, contract, batches, runs, layout, steps=("history",))
     return read_history(spark, contract, layout).select(*contract.names, BATCH_DATE, INGESTED_AT)
@@ -478,7 +478,7 @@ def airport_accepted_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all airport runs, compact the history and return it read back."""
-    contract, batches, runs = _inputs(spark, data_dir)
+    contract, batches, runs = load_inputs(spark, data_dir)
     layout = Layout(fresh_folder(spark, "airport-compact"))
     backfill_airport_runs(spark, contract, batches, runs, layout, steps=("history",))
     compact_history(spark, contract, layout)
@@ -494,7 +494,7 @@ def airport_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     the snapshot of an uninterrupted replay.
     """
 
-    contract, batches, runs = _inputs(spark, data_dir)
+    contract, batches, runs = load_inputs(spark, data_dir)
     found = runs.join(batches.select("batch_date").distinct(), "batch_date", "left_semi")
     last = (
         found.orderBy(F.col("started_at").desc())
@@ -522,7 +522,7 @@ def airport_snapshot_diff(spark: SparkSession, data_dir: str, first: int | None
 
     By default the last run before 2024 and the last of all; without such a run, its snapshot is empty.
     """
-    contract, batches, runs = _inputs(spark, data_dir)
+    contract, batches, runs = load_inputs(spark, data_dir)
     at = F.struct("started_at", "run_id")
 
     def upto(run: int | None, default: DataFrame) -> DataFrame:
@@ -537,40 +537,40 @@ def airport_snapshot_diff(spark: SparkSession, data_dir: str, first: int | None
 
 
 def airport_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    contract, batches, runs = _inputs(spark, data_dir)
+    contract, batches, runs = load_inputs(spark, data_dir)
     return reject_rows(contract, batches, runs).select(*contract.names, SPECIAL_CHAR)
 
 
 def airport_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    contract, batches, runs = _inputs(spark, data_dir)
+    contract, batches, runs = load_inputs(spark, data_dir)
     return run_audit(history_rows(contract, batches, runs), reject_rows(contract, batches, runs), runs)
 
 
 def airport_upsert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    contract, batches, runs = _inputs(spark, data_dir)
+    contract, batches, runs = load_inputs(spark, data_dir)
     return upsert_metrics(history_rows(contract, batches, runs), reject_rows(contract, batches, runs),
                           runs, contract)
 
 
 def airport_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the keys it inserted into or changed in the snapshot, and which columns."""
-    contract, batches, runs = _inputs(spark, data_dir)
+    contract, batches, runs = load_inputs(spark, data_dir)
     return change_log(history_rows(contract, batches, runs), runs, contract)
 
 
 def airport_key_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    contract, batches, runs = _inputs(spark, data_dir)
+    contract, batches, runs = load_inputs(spark, data_dir)
     return key_versions(history_rows(contract, batches, runs), contract)
 
 
 def airport_keys_only_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
-    contract, batches, runs = _inputs(spark, data_dir)
+    contract, batches, runs = load_inputs(spark, data_dir)
     return keys_only_rejected(history_rows(contract, batches, runs), reject_rows(contract, batches, runs))
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str, instant) -> DataFrame:
     """The snapshot as it stood at ``instant``: only runs started before it count."""
-    contract, batches, runs = _inputs(spark, data_dir, before=instant)
+    contract, batches, runs = load_inputs(spark, data_dir, before=instant)
     return snapshot_from_history(history_rows(contract, batches, runs), contract)
 
 
@@ -582,7 +582,7 @@ def airport_snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, data_dir: str):
-    contract, batches, runs = _inputs(spark, data_dir)
+    contract, batches, runs = load_inputs(spark, data_dir)
     return contract, snapshot_from_history(history_rows(contract, batches, runs), contract)
 
 
@@ -596,12 +596,12 @@ def airport_typed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_special_char_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    contract, batches, _ = _inputs(spark, data_dir)
+    contract, batches, _ = load_inputs(spark, data_dir)
     return special_char_flags(batches, contract)
 
 
 def airport_typed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    contract, batches, _ = _inputs(spark, data_dir)
+    contract, batches, _ = load_inputs(spark, data_dir)
     return typed_batches(batches, contract)
 
 
@@ -610,13 +610,13 @@ def airport_latest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    contract, batches, _ = _inputs(spark, data_dir)
+    contract, batches, _ = load_inputs(spark, data_dir)
     return reject_reasons(batches, contract)
 
 
 def airport_distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct trimmed keys among rows that pass the character check."""
-    contract, batches, _ = _inputs(spark, data_dir)
+    contract, batches, _ = load_inputs(spark, data_dir)
     clean = flag_batch(batches, contract).where(_is_clean()).select(F.trim(KEY).alias(KEY))
     return approx_distinct(clean, [KEY], name="approx_keys")
 

@@ -89,17 +89,18 @@ def history_schema(contract: Contract) -> StructType:
     return StructType(fields)
 
 
-def append_history(spark: SparkSession, rows, layout: "Layout", rebalance: bool = False) -> None:
+def append_history(spark: SparkSession, rows, layout: "Layout", rebalance: bool = False, prefix: str = "") -> None:
     """Add history rows (carrying ``_run_id``) as their runs' segments of the current generation.
 
     ``rebalance`` groups the rows by segment first, for many runs in one write.
+    ``prefix`` keeps rows that are added to a run later in segments of their own.
     Where a compaction has replaced the generation meanwhile, the rows are
     written to the new one as well.
     """
     gens = layout.history(spark)
     path = gens.current_or_first()
     while True:
-        write_partitions(rows.withColumn(SEGMENT, run_segment(F.col(RUN_ID))), path, HISTORY_PARTITIONS,
+        write_partitions(rows.withColumn(SEGMENT, F.concat(F.lit(prefix), run_segment(F.col(RUN_ID)))), path, HISTORY_PARTITIONS,
                          layout.fmt, rebalance)
         gens.mark_complete(path)
         now = gens.current_or_first()
@@ -110,7 +111,7 @@ def append_history(spark: SparkSession, rows, layout: "Layout", rebalance: bool
 
 def _own_segments(spark: SparkSession, path: str) -> set[str]:
     """Segments of single runs in a generation, as ``<batch date folder>/<segment folder>``."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH_DATE}=*/{SEGMENT}=run-*")
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH_DATE}=*/{SEGMENT}=*run-*")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
     return {"/".join(str(f.getPath().toString()).split("/")[-2:]) for f in found}
 
@@ -118,7 +119,8 @@ def _own_segments(spark: SparkSession, path: str) -> set[str]:
 def _read_generation(spark: SparkSession, path: str, contract: Contract, fmt: str):
     """Rows of a generation; compacted rows of a run that has its own segment again are out of date."""
     rows = read_folder(spark, path, history_schema(contract), fmt)
-    again = [int(s.rpartition("run-")[2]) for s in _own_segments(spark, path) if s.rpartition("run-")[2].isdigit()]
+    loaded = [s.partition(f"{SEGMENT}=run-")[2] for s in _own_segments(spark, path)]
+    again = [int(run) for run in loaded if run.isdigit()]
     stale = spark.createDataFrame([(r,) for r in again], f"{RUN_ID} long").withColumn(SEGMENT, F.lit(COMPACTED))
     return rows.join(F.broadcast(stale), [RUN_ID, SEGMENT], "left_anti").select(*rows.columns) if again else rows
 
