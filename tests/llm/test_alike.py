@@ -51,6 +51,20 @@ def test_classes_of_near_duplicates(spark, family):
     assert sorted((r.doc_id for r in kept.collect()), key=lambda x: (x is not None, x)) == [None, 0, *range(100, 120), 200, *range(300, 304)]
 
 
+def test_pairs_within_a_templated_family_are_found(spark):
+    """Pairs of made-up texts that fill in one template: each is close to its partner only."""
+    rng = random.Random(6)
+    template, texts = prose(rng, 400), []
+    for _ in range(150):
+        filled = changed(rng, template, 6)
+        texts += [changed(rng, filled, 2), changed(rng, filled, 2)]
+    bags = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    close = {(i, j) for i in range(300) for j in range(i) if len(bags[i] & bags[j]) >= 0.8 * len(bags[i] | bags[j])}
+    assert close == {(i + 1, i) for i in range(0, 300, 2)}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {(r.doc_id, r.class_id) for r in near_duplicate_classes(docs).collect()} == {(i, i - i % 2) for i in range(300)}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicate_classes(spark.createDataFrame([], DOCS)).count() == 0
 

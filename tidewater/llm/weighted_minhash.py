@@ -30,6 +30,10 @@ BAND_ROWS = 4
 COMMON = 20
 DAMPING = 0.2
 
+# Texts and bytes of bags on each side of a tile of comparisons.
+TILE_TEXTS = 512
+TILE_BYTES = 1 << 23
+
 _TABLE_BITS = 16
 _BLOCK = 1 << 16
 
@@ -182,16 +186,18 @@ def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("body"), pa.array(bag, pa.binary())], ["body", "bag"])
 
 
-def _similarities(common: tuple[np.ndarray, np.ndarray]):
-    def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        x = np.frombuffer(data, np.uint64)
-        return x >> np.uint64(16), _weights(x >> np.uint64(16), x & np.uint64(65535), common)
+def _unpacked(data: bytes, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a bag and their weights."""
+    x = np.frombuffer(data, np.uint64)
+    return x >> np.uint64(16), _weights(x >> np.uint64(16), x & np.uint64(65535), common)
+
 
+def _similarities(common: tuple[np.ndarray, np.ndarray]):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.zeros(batch.num_rows)
             for i, (a, b) in enumerate(zip(batch.column("bag"), batch.column("center_bag"), strict=True)):
-                (ka, wa), (kb, wb) = unpack(a.as_py()), unpack(b.as_py())
+                (ka, wa), (kb, wb) = _unpacked(a.as_py(), common), _unpacked(b.as_py(), common)
                 at = np.minimum(np.searchsorted(kb, ka), len(kb) - 1)
                 both = kb[at] == ka
                 shared = np.minimum(wa[both], wb[at[both]]).sum()
@@ -221,6 +227,84 @@ def candidate_pairs(bodies: DataFrame) -> DataFrame:
     return members.join(centers, "bucket").filter("body != center").select("body", "center").distinct()
 
 
+def _links_in_tile(common: tuple[np.ndarray, np.ndarray], threshold: float):
+    """Compare each text set apart with all others of its tile; links that join no new classes are left out."""
+
+    def run(tile: pa.Table) -> pa.Table:
+        apart = tile.column("apart").to_numpy()
+        bags = [_unpacked(data, common) for data in tile.column("bag").to_pylist()]
+        label = np.unique(np.array([root.hex() for root in tile.column("root").to_pylist()]), return_inverse=True)[1]
+        others = np.flatnonzero(~apart)
+        starts = np.concatenate([[0], np.cumsum([len(bags[j][0]) for j in others])])[:-1]
+        shingles_, place = np.unique(np.concatenate([bags[j][0] for j in others]), return_inverse=True)
+        weights = np.concatenate([bags[j][1] for j in others])
+        totals = np.add.reduceat(weights, starts)
+        links = []
+        for i in np.flatnonzero(apart):
+            keys, own = bags[i]
+            at = np.minimum(np.searchsorted(shingles_, keys), len(shingles_) - 1)
+            known = shingles_[at] == keys
+            dense = np.zeros(len(shingles_))
+            dense[at[known]] = own[known]
+            shared = np.add.reduceat(np.minimum(dense[place], weights), starts)
+            near = others[(shared / (own.sum() + totals - shared) >= threshold) & (label[others] != label[i])]
+            near = near[np.unique(label[near], return_index=True)[1]]
+            links += [(i, j) for j in near]
+            label[np.isin(label, label[near])] = label[i]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": tile.column("body").take(pa.array(a)), "b": tile.column("body").take(pa.array(b))})
+
+    return run
+
+
+def remaining_links(
+    bodies: DataFrame, bag: DataFrame, roots: DataFrame, common: tuple[np.ndarray, np.ndarray], threshold: float
+) -> DataFrame:
+    """Links between texts that share a bucket but are in different classes after the comparison with its center.
+
+    In each bucket the texts outside its largest class are compared with all
+    texts there.  Both sides are cut into tiles of a fixed size, so a large
+    family is spread over many tasks, and a tile returns fewer links than it
+    has texts.
+    """
+    sizes = roots.groupBy("root").agg(F.count("*").alias("size"))
+    classes = roots.join(sizes, "root").withColumnRenamed("node", "body")
+    texts = (
+        bodies.select("body", F.slice("buckets", 1, BANDS).alias("buckets"))
+        .join(bag.select("body", F.length("bag").alias("bytes")), "body")
+        .join(classes, "body", "left")
+        .select("body", "bytes", F.coalesce("root", "body").alias("root"), F.coalesce("size", F.lit(1)).alias("size"), "buckets")
+    )
+    members = texts.select("body", "bytes", "root", "size", F.explode("buckets").alias("bucket"))
+    tiles = F.ceil(F.greatest(F.count("*") / TILE_TEXTS, F.sum("bytes") / TILE_BYTES)).cast("int")
+    # Of two texts in a bucket one is the center, so they have been compared.
+    mixed = (
+        members.groupBy("bucket")
+        .agg(tiles.alias("columns"), F.count("*").alias("texts"), F.min("root").alias("least"), F.max("root").alias("most"),
+             F.max(F.struct("size", "root")).getField("root").alias("main"))
+        .filter("texts > 2 and least != most")
+        .select("bucket", "columns", "main")
+    )
+    members = written(
+        members.join(mixed, "bucket").select("bucket", "body", "bytes", "root", "columns", (F.col("root") != F.col("main")).alias("apart")),
+        "near-duplicate-undecided",
+    )
+    members = members.join(members.filter("apart").groupBy("bucket").agg(tiles.alias("rows")), "bucket")
+    number = F.xxhash64("body")
+    across = members.filter("apart").select(
+        "bucket", "body", "root", "apart", F.pmod(number, "rows").alias("row"), F.explode(F.expr("sequence(0L, columns - 1L)")).alias("column")
+    )
+    down = members.select(
+        "bucket", "body", "root", F.lit(False).alias("apart"), F.explode(F.expr("sequence(0L, rows - 1L)")).alias("row"), F.pmod(number, "columns").alias("column")
+    )
+    return (
+        across.union(down)
+        .join(bag, "body")
+        .groupBy("bucket", "row", "column")
+        .applyInArrow(_links_in_tile(common, threshold), "a binary, b binary")
+    )
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The class of every document: ``doc_id``, ``class_id``, ``class_size``, ``kept``, ``body``.
 
@@ -254,6 +338,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
         .filter(F.col("similarity") >= threshold)
     )
     roots = connected_components(links.select(F.col("body").alias("a"), F.col("center").alias("b")))
+    more = remaining_links(bodies, bag, roots, common, threshold)
+    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     rooted = bodies.join(roots.withColumnRenamed("node", "body"), "body", "left").select(
         "body", "doc_id", "copies", F.coalesce("root", "body").alias("root")
