@@ -1,6 +1,7 @@
 """Near duplicates, benchmark passages and repeated lines against brute force. All texts are made up."""
 
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,22 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_passages_however_words_are_replaced(spark):
+    """Every way to replace as many words as allowed, in made-up items of 1 to 13 words."""
+    rng = random.Random(5)
+    items = {n: prose(rng, n) for n in range(1, 14)}
+    around, docs, expected = prose(rng, 20), [], set()
+    for n, words in items.items():
+        allowed = n * 3 // 13
+        for gone in combinations(range(n), allowed):
+            expected.add((len(docs), n))
+            docs.append((len(docs), " ".join(around + ["other" if i in gone else w for i, w in enumerate(words)] + around)))
+        docs.append((len(docs), " ".join(around + ["other"] * (allowed + 1) + words[allowed + 1 :] + around)))
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    found = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
 def test_repeated_lines_go_but_their_first_copy_stays(spark):
     docs = [
         (1, "a\nb\nc\nd"), (2, "x\na\nb\nc\nd\ny"), (3, "a\nb"), (4, "q\nq\nq\nq\nq"), (5, "\n\n\n\n"), (6, None), (7, ""),

@@ -21,10 +21,27 @@ from tidewater.llm.tables import text_key, written
 from tidewater.llm.words import hash_words, text_slices, window_hashes
 from tidewater.sources import read_table
 
-# Word positions each seed looks at.
-MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 7, 8), (0, 2, 3, 6, 8, 9), (0, 1, 4, 6, 7, 10))
 WINDOW = 13
 SAME = 10
+# Word positions each seed looks at, and the fewest and most words of the items it is for.  However the
+# allowed number of words is replaced, in a window or in a whole shorter item, one of its seeds stays intact.
+_ANY = 1 << 62
+MASKS = (
+    ((0, 1, 2, 3, 4, 5), WINDOW, _ANY),
+    ((0, 1, 3, 4, 7, 8), WINDOW, _ANY),
+    ((0, 2, 3, 6, 8, 9), WINDOW, _ANY),
+    ((0, 1, 4, 6, 7, 10), WINDOW, _ANY),
+    ((0, 1, 3, 5, 8, 10), WINDOW, _ANY),
+    ((0, 1, 4, 8, 9, 10), WINDOW, _ANY),
+    ((0, 1, 2, 3, 5, 6), WINDOW, _ANY),
+    ((0, 1, 2, 3), 4, WINDOW - 1),
+    ((0, 1, 3, 4), 5, WINDOW - 1),
+    ((0, 2, 3, 4), 5, WINDOW - 1),
+    ((0, 1, 2, 4), 5, WINDOW - 1),
+    ((0, 1, 2), 3, 3),
+    ((0, 1), 2, 2),
+    ((0,), 1, 1),
+)
 
 # The filter has 2^24 bits, 2 MB, whatever the benchmark's size.
 _FILTER_BITS = 24
@@ -33,7 +50,7 @@ _FILTER_BITS = 24
 def _seeds(words: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each mask, the hash at every word, and whether the mask fits into the word's text."""
     room = np.repeat(first[1:], np.diff(first)) - np.arange(len(words))
-    for k, mask in enumerate(MASKS):
+    for k, (mask, _, _) in enumerate(MASKS):
         yield window_hashes(words, mask) ^ np.uint64(k), room > mask[-1]
 
 
@@ -45,7 +62,14 @@ def _benchmark_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for part in text_slices(batch):
             words, first = hash_words(part.column("text"))
-            rows = np.stack([np.where(fits, seed, 0) for seed, fits in _seeds(words, first)], axis=1)
+            size = np.repeat(np.diff(first), np.diff(first))
+            rows = np.stack(
+                [
+                    np.where(fits & (size >= least) & (size <= most), seed, 0)
+                    for (seed, fits), (_, least, most) in zip(_seeds(words, first), MASKS, strict=True)
+                ],
+                axis=1,
+            )
             yield pa.RecordBatch.from_arrays(
                 [part.column("item_id"), _lists(words, first), _lists(rows.ravel(), first * len(MASKS))],
                 ["item_id", "item_words", "seeds"],
@@ -153,7 +177,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     of the best window, ``same_words`` of its ``window_words`` equal the item's,
     and ``body`` is the text's key, to tell apart rows that share a
     ``doc_id``.  An item of fewer than ``WINDOW`` words has to be there as a
-    whole, in the same proportion; one of fewer than six words is never found.
+    whole, in the same proportion; one of fewer than five words without any change.
     Null and empty texts overlap with nothing.
     """
     items = written(
