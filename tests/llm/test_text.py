@@ -51,6 +51,10 @@ def test_parts_become_placeholders(spark):
     ("<table><tr><th>ab<th>c<tr><td>d<td colspan=2>e</table>", "ab  c\nd   e"),
     ("a<script>if (a < b) '</p>'</script><div hidden>no</div><i style='display: none'>no</i>b", "ab"),
     ("<pre> x\n  y</pre>", " x\n  y"), ("a<br>b<!-- c", "a\nb"), ("<td>a</td></div>1 < 2 <", "a\n1 < 2 <"), ("", ""),
+    ("so <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></semantics></math> holds", "so x=2 holds"),
+    ("<p>a<svg><title>no</title><defs><text>no</text></defs><text x=1>b</text><text>c</text></svg>d", "a\nb\nc\nd"),
+    ("<div><svg width='5'/>a <svg><title/><path d=\"M0\" /><use href='?a=b'/></svg>b</div>", "a b"),
+    ("<svg><defs><g id=a/>no<p>a", "a"),
 ])
 def test_page_layout(source, text):
     assert render(source) == text

@@ -25,14 +25,22 @@ SPACES = re.compile(r"[ \t\n\r\f]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp noembed noframes".split())
 UNSEEN = frozenset(
-    "head title script style template noscript noembed noframes iframe object audio video canvas svg math datalist".split()
+    "head title script style template noscript noembed noframes iframe object audio video canvas datalist".split()
 )
+# Parts of formulas and drawings that aren't shown, and those that hold ordinary page content.
+UNSEEN_IN_DRAWINGS = frozenset(
+    "annotation annotation-xml mphantom defs desc metadata symbol clippath mask marker pattern".split()
+)
+PAGE_IN_DRAWINGS = frozenset("foreignobject annotation-xml mtext".split())
+# A closing slash after an attribute value without quotes belongs to the value.
+SELF_CLOSED = re.compile(r"(?<!=)(?:\A|[\s\"'])/\Z|(?:\A|\s)[^\s=\"']+/\Z")
 # Elements on lines of their own, and those with a blank line around them.
 BLOCKS = frozenset(
     "address article aside body center dd details dialog div dt fieldset figcaption footer form header hgroup hr html legend"
     " li main nav option search section summary caption".split()
 )
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 menu ol p pre table ul".split())
+LINED = BLOCKS | {"text", "foreignobject"}
 TABLE_PARTS = frozenset("table thead tbody tfoot tr td th caption".split())
 # What an opening tag closes first, and what it doesn't look beyond.
 IMPLIED = {
@@ -141,9 +149,21 @@ class Page:
             if self.open[i][0] in limits:
                 return
 
-    def start(self, tag: str, rest: str) -> None:
+    def in_drawing(self) -> bool:
+        """Whether the next tag is part of a formula or drawing, not of page content in it."""
+        if self.count["svg"] or self.count["math"]:
+            for name, _ in reversed(self.open):
+                if name in ("svg", "math") or name in PAGE_IN_DRAWINGS:
+                    return name not in PAGE_IN_DRAWINGS
+        return False
+
+    def start(self, tag: str, rest: str) -> bool:
+        """Open an element; true if it has no content because its tag closes itself."""
         if tag in SPACED or tag in BLOCKS:
-            self.close_down_to({"p"}, {"td", "th", "caption", "button"})
+            if self.in_drawing():  # never part of one, so its end tag was left out
+                self.close_down_to({"svg", "math"}, set(PAGE_IN_DRAWINGS))
+            self.close_down_to({"p"}, {"td", "th", "caption", "button", "foreignobject"})
+        drawing = self.in_drawing()
         if tag in IMPLIED:
             self.close_down_to(*IMPLIED[tag])
         if tag in ("td", "th") and self.tables and not self.inside("tr"):
@@ -152,6 +172,10 @@ class Page:
             tag = "div"  # table parts outside a table
         attributes = {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(rest)} if rest else {}
         hidden = tag in UNSEEN or "hidden" in attributes or bool(UNSEEN_STYLE.search(attributes.get("style", "")))
+        if drawing and tag in UNSEEN_IN_DRAWINGS:
+            hidden = True
+        if (drawing or tag in ("svg", "math")) and SELF_CLOSED.search(rest):
+            return True
         if tag not in VOID:
             self.push(tag, attributes, hidden)
         elif not (hidden or self.unseen):
@@ -161,6 +185,7 @@ class Page:
                 self.flows[-1].end_line(1)
             elif tag == "input" and attributes.get("type", "").lower() in ("button", "submit", "reset"):
                 self.text(attributes.get("value", ""))
+        return False
 
     def inside(self, tag: str) -> bool:
         """Whether ``tag`` is open in the innermost table."""
@@ -178,7 +203,7 @@ class Page:
         flow = self.flows[-1]
         if tag in SPACED:
             flow.end_line(1 if tag in ("ul", "ol", "menu") and self.lists else 2)
-        elif tag in BLOCKS:
+        elif tag in LINED:
             flow.end_line(1)
         if tag in ("ul", "ol", "menu"):
             start = attributes.get("start", "1")
@@ -221,7 +246,7 @@ class Page:
                 flow.gap = 1
         if tag in SPACED:
             flow.end_line(1 if tag in ("ul", "ol", "menu") and len(self.lists) > 1 else 2)
-        elif tag in BLOCKS:
+        elif tag in LINED:
             flow.end_line(1)
         if tag in ("ul", "ol", "menu"):
             self.lists.pop()
@@ -274,8 +299,8 @@ def render(source: str) -> str:
             page.end(tag.lower())
         elif tag:
             tag = tag.lower()
-            page.start(tag, token["rest"])
-            if tag in RAW:
+            closed = page.start(tag, token["rest"])
+            if tag in RAW and not closed:
                 end = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(source, at)
                 stop = end.start() if end else len(source)
                 page.text(source[at:stop] if tag not in ("textarea", "title") else html.unescape(source[at:stop]))
