@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tidewater.llm.components import connected_components
 from tidewater.llm.line_windows import without_repeated_lines
 from tidewater.llm.spaced_seeds import benchmark_overlaps
 from tidewater.llm.tables import picked
-from tidewater.llm.weighted_minhash import near_duplicate_classes
+from tidewater.llm.weighted_minhash import _packed, _similarities, near_duplicate_classes
 
 DOCS = "doc_id long, text string, source string, body string"
 
@@ -66,6 +68,15 @@ def test_pairs_within_a_templated_family_are_found(spark):
     assert {(r.doc_id, r.class_id) for r in near_duplicate_classes(docs).collect()} == {(i, i - i % 2) for i in range(300)}
 
 
+def test_similarity_of_phrases_repeated_very_often():
+    texts = pa.record_batch({"body": pa.array([b"a", b"b"]), "text": pa.array(["one two three four five " * n for n in (70_000, 200_000)])})
+    bag = pa.concat_arrays([part.column("bag") for part in _packed([texts])])
+    pair = pa.record_batch({"body": pa.array([b"a"]), "center": pa.array([b"b"]), "bag": bag[:1], "center_bag": bag[1:]})
+    nothing_common = (np.zeros(0, np.uint64), np.zeros(0))
+    (found,) = _similarities(nothing_common)([pair])
+    assert found.column("similarity")[0].as_py() == pytest.approx(0.35, abs=1e-4)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicate_classes(spark.createDataFrame([], DOCS)).count() == 0
 

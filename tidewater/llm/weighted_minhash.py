@@ -177,19 +177,20 @@ def _sketches(common: tuple[np.ndarray, np.ndarray]):
 
 
 def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A text's bag in 8 bytes a shingle: 48 bits of hash, then its count."""
+    """A text's bag: the hashes of all shingles in 8 bytes each, then their counts in 4 bytes each."""
     for batch in batches:
         for part in text_slices(batch):
             keys, counts, bounds = bags(part.column("text"))
-            data = keys << np.uint64(16) | np.minimum(counts, 65535).astype(np.uint64)
-            bag = [data[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            counts = counts.astype(np.uint32)
+            bag = [keys[a:b].tobytes() + counts[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([part.column("body"), pa.array(bag, pa.binary())], ["body", "bag"])
 
 
 def _unpacked(data: bytes, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The shingles of a bag and their weights."""
-    x = np.frombuffer(data, np.uint64)
-    return x >> np.uint64(16), _weights(x >> np.uint64(16), x & np.uint64(65535), common)
+    size = len(data) // 12
+    keys = np.frombuffer(data, np.uint64, size)
+    return keys, _weights(keys, np.frombuffer(data, np.uint32, size, 8 * size), common)
 
 
 def _similarities(common: tuple[np.ndarray, np.ndarray]):
