@@ -77,6 +77,14 @@ def test_similarity_of_phrases_repeated_very_often():
     assert found.column("similarity")[0].as_py() == pytest.approx(0.35, abs=1e-4)
 
 
+def test_near_duplicates_without_ids(spark):
+    rng = random.Random(7)
+    base = prose(rng, 200)
+    docs = spark.createDataFrame([(None, " ".join(changed(rng, base, n))) for n in (0, 1, 1)], "doc_id long, text string")
+    got = [(r.class_id, r.class_size, r.kept) for r in near_duplicate_classes(docs).collect()]
+    assert sorted(got, key=str) == [(None, 3, False), (None, 3, False), (None, 3, True)]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicate_classes(spark.createDataFrame([], DOCS)).count() == 0
 

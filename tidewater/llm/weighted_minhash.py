@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
-from tidewater.llm.tables import text_key, written
+from tidewater.llm.tables import picked, text_key, written
 from tidewater.llm.words import mix, shingles, text_slices
 from tidewater.sources import read_table
 
@@ -312,7 +312,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  The
     class is named after its smallest ``doc_id``.  Equal texts share a class.
     A null or empty text is alike to nothing: its row has its own ``doc_id`` as
-    the class and a size of 1.  ``kept`` marks the one document of each class to
+    the class and a size of 1.  Texts without a ``doc_id`` are compared like all
+    others; a class of only such texts has a null ``class_id``.  ``kept`` marks the one document of each class to
     keep; ``body`` is the text's key, for rows that share a ``doc_id``.  A row
     repeated in ``docs`` is repeated in the result.
     """
@@ -322,15 +323,13 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
         texts.mapInArrow(_sketches(common), "doc_id long, body binary, buckets array<long>"), "near-duplicate-sketches"
     )
     bodies = sketches.groupBy("body").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max_by("buckets", "doc_id").alias("buckets")
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.any_value("buckets").alias("buckets")
     )
     bodies = written(bodies, "near-duplicate-texts")
     pairs = written(candidate_pairs(bodies), "near-duplicate-pairs")
 
     wanted = pairs.select("body").union(pairs.select("center")).distinct()
-    wanted = wanted.join(bodies.select("body", "doc_id"), "body")
-    found = texts.join(wanted.withColumnRenamed("body", "wanted"), "doc_id").filter("body = wanted")
-    found = found.dropDuplicates(["doc_id", "body"])
+    found = picked(texts, wanted.join(bodies.select("body", "doc_id"), "body"))
     bag = written(found.select("body", "text").mapInArrow(_packed, "body binary, bag binary"), "near-duplicate-bags")
     compared = pairs.join(bag, "body").join(bag.select(F.col("body").alias("center"), F.col("bag").alias("center_bag")), "center")
     links = (
