@@ -12,7 +12,7 @@ from tidewater.llm.components import connected_components
 from tidewater.llm.line_windows import without_repeated_lines
 from tidewater.llm.spaced_seeds import benchmark_overlaps
 from tidewater.llm.tables import picked
-from tidewater.llm.weighted_minhash import _packed, _similarities, near_duplicate_classes
+from tidewater.llm.weighted_minhash import _packed, _similarities, common_shingles, near_duplicate_classes
 
 DOCS = "doc_id long, text string, source string, body string"
 
@@ -85,6 +85,16 @@ def test_near_duplicates_without_ids(spark):
     assert sorted(got, key=str) == [(None, 3, False), (None, 3, False), (None, 3, True)]
 
 
+def test_weights_do_not_depend_on_how_texts_are_dealt(spark):
+    rng = random.Random(8)
+    texts = [" ".join((["one", "two", "three", "four", "five"] if i % 4 == 0 else []) + prose(rng, 10)) for i in range(40)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    for parts in (1, 40):
+        shingles, weights = common_shingles(docs.repartition(parts))
+        assert len(shingles) == 1
+        assert weights[0] == pytest.approx(0.8 + 0.2 * np.log(4) / np.log(20))
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicate_classes(spark.createDataFrame([], DOCS)).count() == 0
 

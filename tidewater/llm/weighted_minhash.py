@@ -35,6 +35,7 @@ TILE_TEXTS = 512
 TILE_BYTES = 1 << 23
 
 _TABLE_BITS = 16
+_CELL_BITS = 18
 _BLOCK = 1 << 16
 
 
@@ -50,36 +51,45 @@ def bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys & np.uint64((1 << 48) - 1), counts, bounds
 
 
-def _common_in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cell_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(1 << _CELL_BITS, np.int64)
     for batch in batches:
         for part in text_slices(batch):
-            keys = np.sort(bags(part.column("text"))[0])
-            start = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-            counts = np.diff(np.append(start, len(keys)))
-            often = counts >= max(2, part.num_rows // (10 * COMMON))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[start][often].astype(np.int64)), pa.array(counts[often].astype(np.int64))],
-                ["shingle", "documents"],
-            )
+            cells = bags(part.column("text"))[0] >> np.uint64(48 - _CELL_BITS)
+            total += np.bincount(cells.astype(np.int64), minlength=len(total))
+    cells = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "documents"])
+
+
+def _counts_in(full: np.ndarray):
+    """Documents of each shingle in the cells marked in ``full``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                keys = bags(part.column("text"))[0]
+                keys, counts = np.unique(keys[full[keys >> np.uint64(48 - _CELL_BITS)]], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts)], ["shingle", "documents"])
+
+    return run
 
 
 def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles in one of ``COMMON`` documents or more, ascending, and their weights.
+    """Shingles in more than one of ``COMMON`` documents, ascending, and their weights.
 
-    Every text is counted, by lossy counting: a task passes on what is frequent
-    within a run of its rows, so a count falls short by a tenth of the limit
-    at most.  At most ``COMMON`` times the mean number of shingles of a
-    document can be this frequent, so the result stays small at any size.
+    Counts are exact.  A first pass counts shingles by cells of their hash; one
+    that is common makes its cell full, so a second pass counts only those in
+    full cells.  At most ``COMMON`` times the mean number of shingles of a
+    document can be common, so the result stays small at any size.
     """
     total = texts.count()
-    rows = (
-        texts.mapInArrow(_common_in_slices, "shingle long, documents long")
-        .groupBy("shingle")
-        .agg(F.sum("documents").alias("documents"))
-        .filter(F.col("documents") > max(2, total / COMMON))
-        .orderBy("shingle")
-        .toPandas()
-    )
+    often = F.col("documents") > max(2, total / COMMON)
+    documents = F.sum("documents").alias("documents")
+    cells = texts.mapInArrow(_cell_counts, "cell long, documents long").groupBy("cell").agg(documents).filter(often).toPandas()
+    full = np.zeros(1 << _CELL_BITS, bool)
+    full[cells["cell"].to_numpy(np.int64)] = True
+    counted = texts.mapInArrow(_counts_in(full), "shingle long, documents long").groupBy("shingle").agg(documents)
+    rows = counted.filter(often).orderBy("shingle").toPandas()
     rarity = np.log(np.maximum(1.0, total / rows["documents"].to_numpy(np.float64))) / np.log(COMMON)
     return rows["shingle"].to_numpy(np.uint64), 1 - DAMPING + DAMPING * np.minimum(1.0, rarity)
 
