@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import find_words, text_bytes
+from tidewater.llm.words import find_words, text_bytes, text_slices
 from tidewater.sources import read_table
 
 PASSAGE_WORDS = 40
@@ -146,8 +146,8 @@ class AttentionModel:
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:
         scores = [np.zeros(0)]
-        for i in range(0, len(texts), 500):
-            scores.append(self.forward(*encode_passages(texts.slice(i, 500)))["score"])
+        for part in text_slices(pa.record_batch([texts], ["text"])):
+            scores.append(self.forward(*encode_passages(part.column("text")))["score"])
         return np.concatenate(scores).astype(np.float64)
 
 

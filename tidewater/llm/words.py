@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 21
-SLICE_BYTES = 1 << 23
+# Working memory of a task is some 20 times a slice.
+BLOCK_BYTES = 1 << 18
+SLICE_BYTES = 1 << 20
 _STEP = 0x9E3779B97F4A7C15
 _STEP_INVERSE = pow(_STEP, -1, 1 << 64)
 
