@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.components import connected_components
 from tidewater.llm.line_windows import without_repeated_lines
 from tidewater.llm.spaced_seeds import benchmark_overlaps
-from tidewater.llm.tables import picked
+from tidewater.llm.tables import picked, text_key
 from tidewater.llm.weighted_minhash import _packed, _similarities, common_shingles, near_duplicate_classes
 
 DOCS = "doc_id long, text string, source string, body string"
@@ -77,6 +77,25 @@ def test_similarity_of_phrases_repeated_very_often():
     assert found.column("similarity")[0].as_py() == pytest.approx(0.35, abs=1e-4)
 
 
+def test_texts_too_long_to_share_a_tile(spark, monkeypatch):
+    """Each made-up text fills a tile by itself; two of the four are near copies of each other only."""
+    monkeypatch.setattr("tidewater.llm.weighted_minhash.TILE_BYTES", 1000)
+    rng = random.Random(9)
+    template = prose(rng, 2000)
+    texts = [changed(rng, template, 30) for _ in range(3)]
+    texts.append(changed(rng, texts[1], 1))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {(r.doc_id, r.class_id) for r in near_duplicate_classes(docs).collect()} == {(0, 0), (1, 1), (2, 2), (3, 1)}
+
+
+def test_picked_rows_keep_columns_of_any_name(spark):
+    odd = ["_body", "_number", "_null", "number", "unnumbered", "body", "row", "added"]
+    docs = spark.createDataFrame([(1, "a"), (None, "b"), (1, "c")], "doc_id long, text string").withColumns({c: F.lit(c) for c in odd})
+    chosen = spark.createDataFrame([(1, "c", 7), (None, "b", 8)], "doc_id long, text string, n int")
+    got = picked(docs, chosen.select("doc_id", text_key().alias("body"), "n"), ("n",))
+    assert {tuple(r) for r in got.collect()} == {(1, "c", *odd, 7), (None, "b", *odd, 8)}
+
+
 def test_near_duplicates_without_ids(spark):
     rng = random.Random(7)
     base = prose(rng, 200)
@@ -154,3 +173,39 @@ def test_repeated_lines_go_but_their_first_copy_stays(spark):
         1: ("a\nb\nc\nd", 0), 2: ("x\ny", 4), 3: ("a\nb", 0), 4: ("q\nq\nq", 2), 5: ("\n\n\n\n", 0), 6: (None, 0), 7: ("", 0),
         8: ("new", 6),
     }
+
+
+def cut(texts):
+    """Repeated runs of three lines removed one window after the other, in order of position in ``texts``."""
+    seen, out = {}, []
+    for t, text in enumerate(texts):
+        lines = text.split("\n")
+        gone = set()
+        for i in range(len(lines) - 2):
+            window = tuple(line.strip(" ") for line in lines[i : i + 3])
+            if not any(window):
+                continue
+            first = seen.setdefault(window, (t, i))
+            if first != (t, i):
+                gone |= {i, i + 1, i + 2} - ({first[1], first[1] + 1, first[1] + 2} if first[0] == t else set())
+        out.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
+    return out
+
+
+def test_repeated_lines_against_brute_force(spark):
+    rng = random.Random(10)
+    texts = ["\n".join(rng.choice(["a", "b", " a", "", "c"]) for _ in range(rng.randint(1, 12))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
+    assert [got[i] for i in range(150)] == cut(texts)
+
+
+def test_repeated_lines_of_very_long_texts(spark):
+    """Two made-up texts of 200,000 lines, every other stretch of the second copied from the first."""
+    one = [f"line {i}" for i in range(200_000)]
+    two = [line if i // 10 % 2 else f"own {line}" for i, line in enumerate(one)]
+    docs = spark.createDataFrame([(1, "\n".join(one)), (2, "\n".join(two))], "doc_id long, text string").withColumns(
+        {c: F.lit(c) for c in ("_places", "_number", "places", "row", "body")}
+    )
+    got = {r.doc_id: (r.removed_lines, r.text, r._places, r.row) for r in without_repeated_lines(docs).collect()}
+    assert got == {1: (0, "\n".join(one), "_places", "row"), 2: (100_000, "\n".join(t for t in two if t[0] == "o"), "_places", "row")}

@@ -30,8 +30,9 @@ def picked(docs: DataFrame, chosen: DataFrame, extra: tuple[str, ...] = ()) -> D
 
     Of rows that repeat both a ``doc_id`` and its text, one is returned.
     """
-    number, null = F.coalesce("doc_id", F.lit(0)), F.col("doc_id").isNull()
-    keys = ["_number", "_null", "_body"]
-    right = chosen.select(number.alias("_number"), null.alias("_null"), F.col("body").alias("_body"), *extra)
-    left = docs.withColumns({"_number": number, "_null": null, "_body": text_key()})
-    return left.join(right, keys).dropDuplicates(keys).select(*docs.columns, *extra)
+    keys = ["number", "unnumbered", "body"]
+    number, unnumbered = F.coalesce("doc_id", F.lit(0)).alias("number"), F.col("doc_id").isNull().alias("unnumbered")
+    right = chosen.select(number, unnumbered, "body", F.struct(F.lit(0), *extra).alias("added"))
+    # The row travels as one value, so that its columns may have any names.
+    left = docs.select(number, unnumbered, text_key().alias("body"), F.struct("*").alias("row"))
+    return left.join(right, keys).dropDuplicates(keys).select("row.*", *[F.col("added")[c].alias(c) for c in extra])

@@ -246,6 +246,8 @@ def _links_in_tile(common: tuple[np.ndarray, np.ndarray], threshold: float):
         bags = [_unpacked(data, common) for data in tile.column("bag").to_pylist()]
         label = np.unique(np.array([root.hex() for root in tile.column("root").to_pylist()]), return_inverse=True)[1]
         others = np.flatnonzero(~apart)
+        if not len(others):
+            return pa.table({"a": pa.array([], pa.binary()), "b": pa.array([], pa.binary())})
         starts = np.concatenate([[0], np.cumsum([len(bags[j][0]) for j in others])])[:-1]
         shingles_, place = np.unique(np.concatenate([bags[j][0] for j in others]), return_inverse=True)
         weights = np.concatenate([bags[j][1] for j in others])
