@@ -146,7 +146,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, sh
             F.coalesce(F.sum(F.col("n") * F.col("rate")).over(before), F.lit(0.0)).alias("before"),
         )
     )
-    ranked = rows.withColumn(
+    ranked = rows.repartition("key", "size", "part").withColumn(
         "rank", F.row_number().over(Window.partitionBy("key", "size", "part").orderBy("doc_id", "body"))
     ).join(plan, ["key", "size", "part"])
     upto = lambda rank: F.floor(F.col("before") + rank * F.col("rate") + 0.5)
