@@ -203,6 +203,7 @@ def build_index(vectors: DataFrame, most: int = NEIGHBOURS) -> tuple[DataFrame,
     shards = max(1, int(np.ceil(np.sqrt(size["n"]) / SHARD_FACTOR)))
     index = (
         points.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int"))
+        .repartitionById(shards, "shard")  # a task for each graph
         .groupBy("shard")
         .applyInArrow(_build(float(np.sqrt(size["square"] or 1))), "vector array<double>, ids array<long>, shard int, place int, links array<int>")
     )
