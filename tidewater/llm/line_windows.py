@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.tables import text_key, written
@@ -56,6 +56,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return covered.groupBy("doc_id", "body").agg(F.collect_set("place").alias("places"))
 
 
+def _without(text: Column, places: Column) -> Column:
+    """``text`` without the lines at ``places``, which ascend: the stretches between them, joined."""
+
+    def kept(lines: Column) -> Column:
+        after, until = F.concat(F.array(F.lit(-1)), places), F.concat(places, F.array(F.size(lines)))
+        return F.flatten(F.zip_with(after, until, lambda a, b: F.slice(lines, a + 2, b - a - 1)))
+
+    # As the one element of an array, the split text is worked out once, not once a stretch.
+    return F.array_join(F.transform(F.array(F.split(text, "\n", -1)), kept)[0], "\n")
+
+
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """All rows and columns of ``docs``, later copies of repeated passages cut from ``text``, and ``removed_lines``.
 
@@ -64,18 +75,19 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     document and get the same result.
     """
     found = repeated_lines(docs).select(
-        F.coalesce("doc_id", F.lit(0)).alias("_number"), F.col("doc_id").isNull().alias("_null"),
-        F.col("body").alias("_body"), F.col("places").alias("_places"),
+        F.coalesce("doc_id", F.lit(0)).alias("number"), F.col("doc_id").isNull().alias("unnumbered"),
+        "body", F.sort_array("places").alias("places"),
     )
-    keyed = docs.withColumns(
-        {"_number": F.coalesce("doc_id", F.lit(0)), "_null": F.col("doc_id").isNull(), "_body": text_key()}
+    # The row travels as one value, so that its columns may have any names.
+    keyed = docs.select(
+        F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(0)).alias("number"),
+        F.col("doc_id").isNull().alias("unnumbered"), text_key().alias("body"),
     )
-    kept = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_places", i))
-    return keyed.join(found, ["_number", "_null", "_body"], "left").select(
-        *[c for c in docs.columns if c not in ("text", "removed_lines")],
-        F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.coalesce(F.size("_places"), F.lit(0)).alias("removed_lines"),
+    rest = F.when(F.col("places").isNull(), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("places")))
+    cut = keyed.join(found, ["number", "unnumbered", "body"], "left").select(
+        "row", F.struct(rest.alias("text"), F.coalesce(F.size("places"), F.lit(0)).alias("removed_lines")).alias("cut")
     )
+    return cut.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in ("text", "removed_lines")], "cut.*")
 
 
 def documents_without_repeated_lines(spark, data_dir: str) -> DataFrame:
