@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.quality_attention import held_out
@@ -24,8 +24,10 @@ from tidewater.sources import read_table
 
 UNKNOWN = "und"
 LETTER = r"\p{L}"
-# Documents to learn from, at most, dealt evenly to the languages; and subwords of each, spread over the whole text.
+# Documents to learn from: of each language, on average, and of all, at most.
+OF_EACH_LANGUAGE = 1_000
 TRAINING_DOCUMENTS = 6_000
+# Subwords of each of them to learn from, spread over the whole text.
 TRAINING_SUBWORDS = 2_048
 BUCKET_BITS = 15
 DIMENSIONS = 16
@@ -192,19 +194,22 @@ def _samples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), pa.array(rows, pa.binary())], ["doc_id", "lang", "subwords"])
 
 
-def train_languages(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Learn from up to ``most`` documents with a known ``lang`` outside the held-out fifth.
+def train_languages(docs: DataFrame, each: int = OF_EACH_LANGUAGE, most: int = TRAINING_DOCUMENTS) -> LanguageModel:
+    """Learn from about ``each`` documents of a ``lang``, at most ``most`` in all, outside the held-out fifth.
 
-    They are those with the least hash of their ``doc_id`` in each language, as
-    many of each as there are.  Only ``text`` and ``lang`` are learned from.  Rows
-    without an id, a language or a letter don't count, and of rows that share an
-    id one does.  Without any, the model knows no language.
+    They are chosen by a hash of their ``doc_id``, all of them in a language that
+    has fewer; of more than ``most`` languages, the commonest count.  Only ``text``
+    and ``lang`` are learned from.  Rows without an id, a language or a letter don't
+    count, and of rows that share an id one does.  Without any, the model knows no
+    language.
     """
     known = docs.select("doc_id", "lang", "text").filter("doc_id is not null and lang is not null").filter(~held_out())
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    languages = known.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(most)
+    share = F.broadcast(languages.select("lang", (F.lit(each) / F.col("n")).alias("share")))
     chosen = (
-        known.select("doc_id", "lang").withColumn("place", place).filter(F.col("place") <= most)
-        .orderBy("place", "lang").limit(most).select("doc_id", "lang").distinct()
+        known.select("doc_id", "lang", place.alias("place")).join(share, "lang").filter("place < share")
+        .select("place", "doc_id", "lang").distinct().orderBy("place", "doc_id", "lang").limit(most).select("doc_id", "lang")
     )
     rows = (
         known.join(F.broadcast(chosen), ["doc_id", "lang"])
