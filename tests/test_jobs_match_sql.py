@@ -43,6 +43,7 @@ CASES = [
     ("airline_key_collisions", airline.airline_key_collisions, airline.AIRLINE_KEY_COLLISIONS_SQL),
     ("airport_change_log", airport.airport_change_log, airport.AIRPORT_CHANGE_LOG_SQL),
     ("airport_version_periods", airport_review.airport_version_periods, airport_review.AIRPORT_VERSION_PERIODS_SQL),
+    ("airport_withdraw_batch", airport_review.airport_withdraw_batch, airport_review.AIRPORT_WITHDRAW_BATCH_SQL),
     ("airport_reject_reprocess", airport_review.airport_reject_reprocess, airport_review.AIRPORT_REJECT_REPROCESS_SQL),
     ("route_resolve_references", network.route_resolve_references, network.ROUTE_RESOLVE_REFERENCES_SQL),
 ]

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from test_pipelines import AIRPORT, airport_batches, airport_runs, rows
 
 from tidewater.contract import Contract
-from tidewater.plans import airport, route
-from tidewater.plans.layout import Layout, append_history, compact_history, read_history
+from tidewater.plans import airport, airport_review, route
+from tidewater.plans.layout import Layout, append_history, compact_history, read_history, read_new_history
 from tidewater.sinks import sink_csv_overwrite
 from tidewater.sources import read_folder
+from tidewater.sources.generations import Generations
 
 UTC = dt.timezone.utc
 ROUTE = Contract.of("route", [("airline", "string", ["replace"]), ("stops", "integer")])
@@ -95,6 +96,84 @@ def test_rows_appended_during_a_compaction_stay(spark, scratch, monkeypatch):
     assert {r._run_id for r in read_history(spark, AIRPORT, layout).select("_run_id").collect()} == {1, 2}
 
 
+def test_a_merge_opens_only_new_segments(spark, scratch):
+    layout = Layout(scratch)
+
+    def unread():
+        state = Generations(spark, layout.snapshot_state).current()
+        known = {r.file for r in spark.read.parquet(f"{state}-files").collect()}
+        new, _ = read_new_history(spark, AIRPORT, layout, known)
+        return {f.split("_segment=")[1].split("/")[0] for f in new.inputFiles()}
+
+    load(spark, layout, 1, snapshot="merge")
+    load(spark, layout, 2, snapshot="merge")
+    assert unread() == set()
+    load(spark, layout, 5, steps=("rejects", "history"))
+    assert unread() == {"run-5"}
+    compact_history(spark, AIRPORT, layout)
+    assert unread() == {"compacted"}  # as it holds a run that isn't merged yet
+    airport.merge_snapshot(spark, AIRPORT, layout)
+    assert snapshot(spark, layout) == rebuilt(spark, layout)
+    compact_history(spark, AIRPORT, layout)
+    assert unread() == set()
+    load(spark, layout, 3, snapshot="merge")
+    assert snapshot(spark, layout) == rebuilt(spark, layout)
+
+
+def test_a_run_repeated_during_a_compaction_keeps_its_new_rows(spark, scratch, monkeypatch):
+    layout = Layout(scratch)
+    for run in (1, 2):
+        load(spark, layout, run)
+    from tidewater.plans import layout as module
+
+    original, done = module.write_partitions, []
+    history_files = module.history_files
+
+    def repeat_meanwhile(session, path):
+        found = history_files(session, path)
+        if path.endswith("g00001") and not done:  # the new generation has just been written
+            done.append(True)
+            mended = airport_batches(spark).where("batch_date = '20240102' and airport_id = '1'").withColumn("name", F.lit("Mended"))
+            runs = airport_runs(spark).where("run_id = 2")
+            fresh = airport.history_rows(AIRPORT, mended, runs).withColumn("_segment", F.lit("run-2"))
+            original(fresh, layout.history(spark).path(0), module.HISTORY_PARTITIONS)
+        return found
+
+    monkeypatch.setattr(module, "history_files", repeat_meanwhile)
+    compact_history(spark, AIRPORT, layout)
+    monkeypatch.undo()
+    assert done
+    got = rows(read_history(spark, AIRPORT, layout).where("_run_id = 2").select("airport_id", "name"))
+    assert got == {("1", "Mended"): 1}
+
+
+def test_rejects_recovered_before_their_run_is_repeated(spark, scratch):
+    layout = Layout(scratch)
+    for run in (1, 2):
+        load(spark, layout, run)
+    history, rejects = rows(read_history(spark, AIRPORT, layout)), rows(airport.read_rejects(spark, AIRPORT, layout))
+    assert airport_review.reprocess_rejects(spark, AIRPORT, airport_runs(spark), layout) == 2
+    load(spark, layout, 1)
+    load(spark, layout, 2)
+    assert rows(read_history(spark, AIRPORT, layout)) == history
+    assert rows(airport.read_rejects(spark, AIRPORT, layout)) == rejects
+
+
+def test_withdrawn_batch_leaves_as_if_never_loaded(spark, scratch):
+    layout, other = Layout(f"{scratch}/a"), Layout(f"{scratch}/b")
+    for run in (1, 2, 3, 5):
+        load(spark, layout, run, snapshot="merge")
+        if run in (2, 5):
+            load(spark, other, run)
+    for _ in range(2):  # a repeat changes nothing
+        airport_review.withdraw_batch(spark, AIRPORT, layout, "20240101")
+        assert snapshot(spark, layout) == snapshot(spark, other)
+        assert rows(read_history(spark, AIRPORT, layout)) == rows(read_history(spark, AIRPORT, other))
+        assert rows(airport.read_rejects(spark, AIRPORT, layout)) == rows(airport.read_rejects(spark, AIRPORT, other))
+    load(spark, layout, 3, snapshot="merge")
+    assert snapshot(spark, layout) == rebuilt(spark, layout)
+
+
 def test_route_backfill_then_append(spark, scratch):
     layout = Layout(scratch)
     at = dt.datetime(2024, 1, 2, tzinfo=UTC)

@@ -36,15 +36,22 @@ from tidewater.operators.runs import attach_runs, feed_runs
 from tidewater.operators.transforms import batch_date_column, cast_to_contract, normalize_blanks
 from tidewater.plans.layout import (
     BATCH_DATE,
+    HISTORY_PARTITIONS,
     INGESTED_AT,
+    RECOVERED,
     RUN_ID,
+    SEGMENT,
     BatchNotFound,
     Layout,
     append_audit,
     append_history,
     compact_history,
+    empty_partitions,
+    history_files,
+    history_schema,
     read_audit,
     read_history,
+    read_new_history,
     rejects_schema,
 )
 from tidewater.plans import sqlparts as _q
@@ -292,6 +299,10 @@ def _runs_path(state: str) -> str:
     return f"{state}-runs"
 
 
+def _files_path(state: str) -> str:
+    return f"{state}-files"
+
+
 def _merged_runs(spark: SparkSession, state: str) -> DataFrame:
     return spark.read.schema(f"{RUN_ID} long").parquet(_runs_path(state))
 
@@ -300,17 +311,34 @@ def _state_schema(contract: Contract) -> StructType:
     return StructType([*contract.text_schema().fields, StructField(INGESTED_AT, TimestampType())])
 
 
-def reset_snapshot_state(spark: SparkSession, contract: Contract, layout: Layout, runs: DataFrame) -> None:
-    """Make the next merge start over if any of ``runs`` is in the merge state; call it before rewriting them."""
+def _write_state(state: DataFrame, runs: DataFrame, files: set[str], path: str) -> None:
+    """Write what a state holds, then the state itself: it counts once it is complete."""
+    runs.write.mode("overwrite").parquet(_runs_path(path))
+    names = state.sparkSession.createDataFrame([(f,) for f in sorted(files)], "file string")
+    names.coalesce(1).write.mode("overwrite").parquet(_files_path(path))
+    state.write.mode("overwrite").parquet(path)
+
+
+def prepare_rewrite(spark: SparkSession, contract: Contract, layout: Layout, runs: DataFrame) -> None:
+    """Call this before ``runs`` (``run_id``) get new history rows in place of their old ones.
+
+    If any of them is in the merge state, the next merge starts over.  Rows
+    that were recovered from their rejects leave the history, as the runs are
+    about to reject them again.
+    """
+    ids = runs.select(F.col("run_id").cast("bigint").alias(RUN_ID))
     gens = Generations(spark, layout.snapshot_state)
     current = gens.current()
-    if current is None:
-        return
-    ids = runs.select(F.col("run_id").cast("bigint").alias(RUN_ID))
-    if not _merged_runs(spark, current).join(ids, RUN_ID, "left_semi").isEmpty():
-        target = gens.next()
-        spark.createDataFrame([], f"{RUN_ID} long").write.parquet(_runs_path(target))
-        spark.createDataFrame([], _state_schema(contract)).write.parquet(target)
+    if current is not None and not _merged_runs(spark, current).join(ids, RUN_ID, "left_semi").isEmpty():
+        nothing = spark.createDataFrame([], _state_schema(contract))
+        _write_state(nothing, spark.createDataFrame([], f"{RUN_ID} long"), set(), gens.next())
+    history = layout.history(spark).current()
+    found = [s for s in history_files(spark, history) if f"{SEGMENT}={RECOVERED}" in s] if history else []
+    if found:
+        own = spark.createDataFrame([(s, int(s.rpartition("run-")[2])) for s in found], f"segment string, {RUN_ID} long")
+        stored = StructType([f for f in history_schema(contract) if f.name not in HISTORY_PARTITIONS])
+        folders = [f"{history}/{r.segment}" for r in own.join(ids, RUN_ID, "left_semi").collect()]
+        empty_partitions(spark, stored, folders, layout.fmt)
 
 
 def merge_snapshot(spark: SparkSession, contract: Contract, layout: Layout,
@@ -318,26 +346,26 @@ def merge_snapshot(spark: SparkSession, contract: Contract, layout: Layout,
     """Advance the snapshot by the runs it lacks instead of re-ranking all history.
 
     The newest history row per key is kept, with its load stamp, as numbered
-    generations under ``layout.snapshot_state``, each with the ids of the runs
-    it holds.  All runs of the history that are not among these are merged
-    into the newest generation, so runs that were backfilled, or that stopped
-    before they published, come in with the next one.  Work per run is
+    generations under ``layout.snapshot_state``, each with the names of the
+    history files and the ids of the runs it holds.  Only files of the history
+    that are not among these are opened, so runs that were backfilled, or that
+    stopped before they published, come in with the next one.  Work per run is
     proportional to the snapshot plus those runs, not to the whole history.
-    Without a state, or after :func:`reset_snapshot_state`, that is everything.
+    Without a state, or after :func:`prepare_rewrite`, that is everything.
     """
     gens = Generations(spark, layout.snapshot_state)
     current = gens.current()
     cols = [*contract.names, INGESTED_AT]
-    history = read_history(spark, contract, layout)
-    rows = history
+    known = set()
+    if current is not None:
+        known = {r.file for r in spark.read.schema("file string").parquet(_files_path(current)).collect()}
+    new, files = read_new_history(spark, contract, layout, known)
+    rows, runs = new.select(*cols), new.select(RUN_ID)
     if current is not None:
-        rows = history.join(_merged_runs(spark, current), RUN_ID, "left_anti").select(*cols)
         rows = spark.read.schema(_state_schema(contract)).parquet(current).unionByName(rows)
-    state = latest_per_key(rows.select(*cols), [key], snapshot_order(contract, key))
+        runs = _merged_runs(spark, current).union(runs)
     target = gens.next()
-    # Written first: a state counts once it is complete, and then has its runs.
-    history.select(RUN_ID).distinct().write.parquet(_runs_path(target))
-    state.write.mode("overwrite").parquet(target)
+    _write_state(latest_per_key(rows, [key], snapshot_order(contract, key)), runs.distinct(), files, target)
     snap, obs = counted(project_contract(spark.read.parquet(target), contract), "snapshot")
     sink_parquet_publish(snap, layout.snapshot, num_files)
     return observed_rows(obs)
@@ -388,7 +416,7 @@ def load_airport_batch(spark: SparkSession, contract: Contract, batch: DataFrame
         if "rejects" in steps:
             write_rejects(rejects, contract, layout)
         if "history" in steps:
-            reset_snapshot_state(spark, contract, layout, spark.createDataFrame([(int(run_id),)], "run_id long"))
+            prepare_rewrite(spark, contract, layout, spark.createDataFrame([(int(run_id),)], "run_id long"))
             append_history(spark, history, layout)
         if "snapshot" not in steps:
             return audit_rows(spark, [])
@@ -428,7 +456,7 @@ def backfill_airport_runs(spark: SparkSession, contract: Contract, batches: Data
     if "rejects" in steps:
         write_rejects(rejects, contract, layout, rebalance=True)
     if "history" in steps:
-        reset_snapshot_state(spark, contract, layout, runs)
+        prepare_rewrite(spark, contract, layout, runs)
         append_history(spark, history, layout, rebalance=True)
     if "snapshot" in steps:
         publish_snapshot(spark, contract, layout, key, num_files)

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructF
 
 from tidewater.contract import Contract
 from tidewater.operators.ranking import latest_per_key, newest_first
-from tidewater.sinks.files import write_partitions
+from tidewater.sinks.files import sink_csv_overwrite, sink_parquet_overwrite, write_partitions
 from tidewater.sources.files import read_folder
 from tidewater.sources.generations import Generations
 
@@ -23,6 +23,8 @@ INGESTED_AT = "_ingested_at"
 SEGMENT = "_segment"
 HISTORY_PARTITIONS = [BATCH_DATE, SEGMENT]
 COMPACTED = "compacted"
+# Rows recovered from a run's rejects have segments of their own, '<RECOVERED>...run-<run_id>'.
+RECOVERED = "recovered-"
 
 
 def run_segment(run_id_col: Column) -> Column:
@@ -109,22 +111,66 @@ def append_history(spark: SparkSession, rows, layout: "Layout", rebalance: bool
         path = now
 
 
-def _own_segments(spark: SparkSession, path: str) -> set[str]:
-    """Segments of single runs in a generation, as ``<batch date folder>/<segment folder>``."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH_DATE}=*/{SEGMENT}=*run-*")
+def history_files(spark: SparkSession, path: str) -> dict[str, frozenset[str]]:
+    """Data files of a generation by segment, as ``<batch date folder>/<segment folder>``."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH_DATE}=*/{SEGMENT}=*/*")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    return {"/".join(str(f.getPath().toString()).split("/")[-2:]) for f in found}
+    segments: dict[str, set[str]] = {}
+    for status in found:
+        date, segment, name = str(status.getPath().toString()).split("/")[-3:]
+        if not name.startswith(("_", ".")):
+            segments.setdefault(f"{date}/{segment}", set()).add(name)
+    return {segment: frozenset(names) for segment, names in segments.items()}
 
 
-def _read_generation(spark: SparkSession, path: str, contract: Contract, fmt: str):
-    """Rows of a generation; compacted rows of a run that has its own segment again are out of date."""
-    rows = read_folder(spark, path, history_schema(contract), fmt)
-    loaded = [s.partition(f"{SEGMENT}=run-")[2] for s in _own_segments(spark, path)]
+def _is_compacted(segment: str) -> bool:
+    return segment.endswith(f"{SEGMENT}={COMPACTED}")
+
+
+def _read_generation(spark: SparkSession, path: str, contract: Contract, fmt: str, only: list[str] | None = None):
+    """Rows of a generation, or of some of its files.
+
+    Compacted rows of a run that has its own segment again are out of date and left out.
+    """
+    rows = read_folder(spark, path, history_schema(contract), fmt, only)
+    loaded = [s.partition(f"{SEGMENT}=run-")[2] for s in history_files(spark, path)]
     again = [int(run) for run in loaded if run.isdigit()]
     stale = spark.createDataFrame([(r,) for r in again], f"{RUN_ID} long").withColumn(SEGMENT, F.lit(COMPACTED))
     return rows.join(F.broadcast(stale), [RUN_ID, SEGMENT], "left_anti").select(*rows.columns) if again else rows
 
 
+def _held_path(generation: str) -> str:
+    return f"{generation}-held"
+
+
+def read_new_history(spark: SparkSession, contract: Contract, layout: "Layout", known: set[str]):
+    """History rows of the files not in ``known``, and the names of all files the history has now.
+
+    No other file is opened.  Compacted files count as known if all files they
+    were made from are.
+    """
+    path = layout.history(spark).current()
+    if path is None:
+        return spark.createDataFrame([], history_schema(contract)).drop(SEGMENT), set()
+    segments = history_files(spark, path)
+    files = {f"{segment}/{name}" for segment, names in segments.items() for name in names}
+    new = files - known
+    compacted = {f for f in new if _is_compacted(f.rpartition("/")[0])}
+    if compacted and known:
+        held = spark.read.schema("file string").parquet(_held_path(path)).collect()
+        if known.issuperset(r.file for r in held):
+            new -= compacted
+    only = None if new == files else sorted(new)
+    return _read_generation(spark, path, contract, layout.fmt, only).drop(SEGMENT), files
+
+
+def empty_partitions(spark: SparkSession, schema: StructType, folders: list[str], fmt: str) -> None:
+    """Replace each partition folder by one without rows; ``schema`` has the columns stored in it."""
+    nothing = spark.createDataFrame([], schema)
+    for folder in folders:
+        (sink_csv_overwrite if fmt == "csv" else sink_parquet_overwrite)(nothing, folder)
+
+
 def scan_history(spark: SparkSession, history_root: str, contract: Contract, fmt: str = "parquet"):
     """Every row appended so far, duplicates and replays included, with lineage columns.
 
@@ -151,14 +197,18 @@ def compact_history(spark: SparkSession, contract: Contract, layout: "Layout") -
     small dates share a task, a large date is split across several.  The new
     generation becomes visible only once its write job has committed, so
     readers see the old files or the new ones, never both.  Runs appended to
-    the old generation while it was rewritten are copied to the new one.
+    the old generation while it was rewritten, or repeated there, are copied to
+    the new one unless they have been loaded into it again.  A repeat that
+    removes files just being read makes the compaction fail without effect.
     """
     gens = layout.history(spark)
     source = gens.current()
     if source is None:
         raise FileNotFoundError(f"no history under {layout.history_root}")
     target = gens.next()
-    before = _own_segments(spark, source)
+    before = history_files(spark, source)
+    held = [(f"{segment}/{name}",) for segment, names in before.items() for name in names]
+    spark.createDataFrame(held, "file string").coalesce(1).write.mode("overwrite").parquet(_held_path(target))
     rows = _read_generation(spark, source, contract, layout.fmt).withColumn(SEGMENT, F.lit(COMPACTED))
     (
         rows.hint("rebalance", BATCH_DATE)
@@ -167,10 +217,10 @@ def compact_history(spark: SparkSession, contract: Contract, layout: "Layout") -
         .partitionBy(*HISTORY_PARTITIONS)
         .save(target)
     )
-    late = sorted(_own_segments(spark, source) - before)
+    loaded = history_files(spark, target)
+    late = [s for s, names in history_files(spark, source).items() if names != before.get(s) and s not in loaded]
     if late:
-        segments = [s.rpartition("=")[2] for s in late]
-        rows = read_folder(spark, source, history_schema(contract), layout.fmt).where(F.col(SEGMENT).isin(segments))
+        rows = read_folder(spark, source, history_schema(contract), layout.fmt, sorted(late))
         write_partitions(rows, target, HISTORY_PARTITIONS, layout.fmt)
     return target
 

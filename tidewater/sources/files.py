@@ -95,14 +95,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_folder(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+def read_folder(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
+                only: list[str] | None = None) -> DataFrame:
     """Read a folder written by a sink, with an explicit schema (partition columns included).
 
+    ``only`` names the files or subfolders to read, relative to ``path``; others are not opened.
     For CSV the NULL marker is set to a character that never occurs in text,
     so an unquoted empty field reads back as NULL and a quoted one as ''.
     Quoted values may hold line breaks.
     """
     reader = spark.read.schema(schema)
+    if only is not None:
+        if not only:
+            return spark.createDataFrame([], schema)
+        reader = reader.option("basePath", path)
+        path = [f"{path}/{name}" for name in only]
     if fmt == "csv":
         return (
             reader.options(**CSV_OPTIONS)
