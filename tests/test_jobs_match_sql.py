@@ -45,6 +45,7 @@ CASES = [
     ("airport_version_periods", airport_review.airport_version_periods, airport_review.AIRPORT_VERSION_PERIODS_SQL),
     ("airport_withdraw_batch", airport_review.airport_withdraw_batch, airport_review.AIRPORT_WITHDRAW_BATCH_SQL),
     ("airport_reject_reprocess", airport_review.airport_reject_reprocess, airport_review.AIRPORT_REJECT_REPROCESS_SQL),
+    ("route_airport_versions", network.route_airport_versions, network.ROUTE_AIRPORT_VERSIONS_SQL),
     ("route_resolve_references", network.route_resolve_references, network.ROUTE_RESOLVE_REFERENCES_SQL),
 ]
 
@@ -61,7 +62,7 @@ def test_approx_keys_within_five_percent(spark, sf):
     folder = data_dir(sf)
     got = airport.airport_distinct_keys_approx(spark, folder).collect()[0]["approx_keys"]
     exact = duck(folder).execute(
-        f"""SELECT count(DISTINCT trim(airport_id, ' ')) FROM airport_batches
+        f"""SELECT count(DISTINCT coalesce(trim(airport_id, ' '), '')) FROM airport_batches
             WHERE {airport._q.first_bad_char('name', 'city')} = ''"""
     ).fetchone()[0]
     assert abs(got - exact) <= 0.05 * exact

@@ -643,9 +643,13 @@ def airport_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct trimmed keys among rows that pass the character check."""
+    """Estimated distinct keys among rows that pass the character check: the size the snapshot will have.
+
+    Keys are trimmed; blank and missing ones are one key.
+    """
     contract, batches, _ = load_inputs(spark, data_dir)
-    clean = flag_batch(batches, contract).where(_is_clean()).select(F.trim(KEY).alias(KEY))
+    known = F.coalesce(F.concat(F.lit("="), blank_to_null(KEY)), F.lit(""))
+    clean = flag_batch(batches, contract).where(_is_clean()).select(known.alias(KEY))
     return approx_distinct(clean, [KEY], name="approx_keys")
 
 
