@@ -1,8 +1,8 @@
 """Labels and groups on graphs given as tables of edges.
 
-All functions work in steps that each write a table to the session's shared
-folder; the number of steps grows with the longest of the shortest ways, and
-only totals reach the driver.
+All functions work in steps, whose number grows with the longest of the
+shortest ways.  Every few steps a table is written to the session's shared
+folder, and only totals reach the driver.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tidewater.session import fresh_folder
 
+# Steps worked out in one job, between two tables written.
+STEPS_TOGETHER = 4
+
 
 def _kept(df: DataFrame, label: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, label)
@@ -25,14 +28,18 @@ def least_reaching(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has ``graph`` and ``node``, ``edges`` has ``graph``, ``src`` and ``dst``;
     several graphs, told apart by ``graph``, are worked on at once.
     """
-    current = _kept(nodes.select("graph", "node", F.col("node").alias("least"), F.lit(True).alias("fresh")), "least")
-    while not current.where("fresh").isEmpty():
-        told = current.where("fresh").select("graph", F.col("node").alias("src"), "least")
-        heard = edges.join(told, ["graph", "src"]).groupBy("graph", F.col("dst").alias("node")).agg(F.min("least").alias("heard"))
-        lower = F.coalesce(F.col("heard") < F.col("least"), F.lit(False))
-        joined = current.join(heard, ["graph", "node"], "left")
-        current = _kept(joined.select("graph", "node", F.when(lower, F.col("heard")).otherwise(F.col("least")).alias("least"), lower.alias("fresh")), "least")
-    return current.drop("fresh")
+    loops = nodes.select("graph", F.col("node").alias("src"), F.col("node").alias("dst"))
+    ways = _kept(edges.select("graph", "src", "dst").union(loops).distinct(), "ways")
+    labels, before = loops.select("graph", F.col("src").alias("node"), F.col("dst").alias("least")), None
+    while True:
+        for _ in range(STEPS_TOGETHER):
+            told = labels.withColumnRenamed("node", "src")
+            labels = ways.join(told, ["graph", "src"]).groupBy("graph", F.col("dst").alias("node")).agg(F.min("least").alias("least"))
+        labels = _kept(labels, "least")
+        state = labels.agg(F.sum(F.xxhash64("graph", "node", "least").cast("decimal(38,0)"))).first()
+        if state == before:
+            return labels
+        before = state
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
@@ -70,27 +77,28 @@ def round_trip_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return out
 
 
-def link_importance(nodes: DataFrame, edges: DataFrame, follow: float = 0.85, within: float = 1e-5) -> DataFrame:
+def link_importance(nodes: DataFrame, edges: DataFrame, follow: float = 0.85, within: float = 1e-4) -> DataFrame:
     """``node`` and ``score``: the share of an endless random journey that ends its steps at each node.
 
     A step follows an edge with probability ``follow``, all of a node's alike, and
-    otherwise, or where no edge leaves, goes to any node.  Scores are worked out
-    again from each other until none changes by more than the share ``within``.
+    otherwise, or where no edge leaves, goes to any node.  Going anywhere is alike
+    for all nodes, so it counts as 1 for each, and the sums are made shares at the
+    end.  They are worked out again from each other until none changes by more
+    than the share ``within``.
     """
-    degree = edges.where("src <> dst").distinct()
-    degree = _kept(degree.join(degree.groupBy("src").agg(F.count("*").alias("n")), "src").select("src", "dst", (1 / F.col("n")).alias("share")), "importance-edges")
-    stuck = nodes.select("node").join(degree.select(F.col("src").alias("node")).distinct(), "node", "left_anti")
-    known = nodes.select("node").join(stuck.withColumn("stuck", F.lit(True)), "node", "left")
-    n = nodes.count()
-    scores = _kept(known.select("node", F.coalesce("stuck", F.lit(False)).alias("stuck"), F.lit(1 / max(1, n)).alias("score"), F.lit(1.0).alias("change")), "importance")
+    edges = edges.where("src <> dst").distinct()
+    shares = edges.groupBy("src").agg((F.lit(follow) / F.count("*")).alias("share"))
+    edges = _kept(edges.join(shares, "src").select("src", "dst", "share"), "importance-edges")
+    start = _kept(nodes.select("node", F.lit(1.0).alias("score")), "importance")
+    scores = start
     while True:
-        state = scores.agg(F.max("change").alias("change"), F.sum(F.when(F.col("stuck"), F.col("score"))).alias("stuck")).first()
+        new = scores
+        for _ in range(STEPS_TOGETHER):
+            passed = edges.join(new.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("score"))
+            new = passed.union(start).groupBy("node").agg(F.sum("score").alias("score"))
+        new = _kept(new, "importance")
+        before = scores.select("node", F.col("score").alias("before"))
+        state = new.join(before, "node").agg(F.max(1 - F.col("before") / F.col("score")).alias("change"), F.sum("score").alias("total")).first()
         if (state["change"] or 0) <= within:
-            return scores.select("node", "score")
-        anywhere = (1 - follow + follow * (state["stuck"] or 0)) / n
-        passed = degree.join(scores, F.col("src") == F.col("node")).groupBy("dst").agg(F.sum(F.col("score") * F.col("share")).alias("passed"))
-        new = F.lit(anywhere) + follow * F.coalesce("passed", F.lit(0.0))
-        scores = _kept(
-            scores.join(passed, F.col("node") == F.col("dst"), "left").select("node", "stuck", new.alias("score"), (F.abs(new - F.col("score")) / new).alias("change")),
-            "importance",
-        )
+            return new.select("node", (F.col("score") / F.lit(state["total"] or 1.0)).alias("score"))
+        scores = new
