@@ -1,11 +1,12 @@
 r"""Format conversations as training text with a mask of what to learn.
 
 A message holds typed parts: text, images, audio and documents.  A visitor
-turns each part into text: written text as it is, but for control strings, and
+turns them into text: written text as it is, but for control strings, and
 everything else into a placeholder, whose attachment and number of tokens are
 recorded.  A message becomes ``<|role|>\n``, its parts, ``<|/turn|>\n``.
 
-Control strings of this and other templates inside a text (``<|``, ``<s>``,
+Neighbouring text parts are one text, so a control string can't arise where
+they meet.  Control strings of this and other templates inside a text (``<|``, ``<s>``,
 ``</s>``, ``[INST]``, ``<SYS>>`` and so on) get a backslash after their first
 character; those that have backslashes there already get one more, so that
 taking one away gives back any text.
@@ -57,8 +58,9 @@ class PartVisitor:
 
     attachments = ("image", "audio", "document")
 
-    def text(self, part: Column) -> Column:
-        return escape(F.coalesce(part["text"], F.lit("")))
+    def text(self, text: Column) -> Column:
+        """What a run of neighbouring text parts, already joined, becomes."""
+        return escape(text)
 
     def placeholder(self, part: Column) -> Column:
         known = F.when(part["kind"].isin(*self.attachments), part["kind"]).otherwise(F.lit("file"))
@@ -73,8 +75,19 @@ class PartVisitor:
     def document_tokens(self, part: Column) -> Column:
         return part["pages"] * F.lit(TOKENS_PER_PAGE)
 
-    def visit(self, part: Column) -> Column:
-        return F.when(self.is_text(part), self.text(part)).otherwise(self.placeholder(part))
+    def visit(self, parts: Column) -> Column:
+        """The text of a whole message."""
+
+        def step(seen: Column, part: Column) -> Column:
+            written = F.concat(seen["done"], self.text(seen["run"]), self.placeholder(part))
+            run = F.concat(seen["run"], F.coalesce(part["text"], F.lit("")))
+            is_text = self.is_text(part)
+            return F.struct(
+                F.when(is_text, seen["done"]).otherwise(written).alias("done"), F.when(is_text, run).otherwise("").alias("run")
+            )
+
+        start = F.struct(F.lit("").alias("done"), F.lit("").alias("run"))
+        return F.aggregate(parts, start, step, lambda seen: F.concat(seen["done"], self.text(seen["run"])))
 
     def is_text(self, part: Column) -> Column:
         return F.coalesce(part["kind"], F.lit("text")) == "text"
@@ -111,7 +124,7 @@ def format_chats(messages: DataFrame, visitor: PartVisitor | None = None) -> Dat
         "conv_id",
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
-        F.array_join(F.transform(parts, visitor.visit), "").alias("content"),
+        visitor.visit(parts).alias("content"),
         attached.alias("attached"),
     ).withColumns({"mark": _role_mark(F.col("role"))})
     size = F.length("mark") + F.length("content") + len(END)

@@ -34,6 +34,10 @@ UNSEEN_IN_DRAWINGS = frozenset(
 PAGE_IN_DRAWINGS = frozenset("foreignobject annotation-xml mtext".split())
 # A closing slash after an attribute value without quotes belongs to the value.
 SELF_CLOSED = re.compile(r"(?<!=)(?:\A|[\s\"'])/\Z|(?:\A|\s)[^\s=\"']+/\Z")
+# A cell with a row span of 0 reaches to the end of its part of the table.
+LAST_ROW = 10**9
+# A cell takes this many columns at most, and later ones of a row aren't moved aside for cells above.
+MOST_COLUMNS = 1000
 # Elements on lines of their own, and those with a blank line around them.
 BLOCKS = frozenset(
     "address article aside body center dd details dialog div dt fieldset figcaption footer form header hgroup hr html legend"
@@ -56,6 +60,8 @@ IMPLIED = {
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "body": ({"head"}, set()),
 }
+# Inputs that don't show their value as text.
+UNREAD_INPUTS = frozenset("hidden password checkbox radio file image range color".split())
 # Cells are filled up to the width of their column, but not beyond this.
 WIDEST_COLUMN = 60
 
@@ -134,7 +140,8 @@ class Page:
         self.as_is = 0
         self.flows = [Flow()]
         self.tables: list[list[list[list[str]]]] = []
-        self.spans: list[int] = []
+        self.spans: list[tuple[int, int]] = []
+        self.covered: list[list[int]] = []  # for each open table and column, the last row that a cell above reaches into
         self.lists: list[int | None] = []
 
     def close_down_to(self, tags: set[str], limits: set[str]) -> None:
@@ -164,6 +171,8 @@ class Page:
                 self.close_down_to({"svg", "math"}, set(PAGE_IN_DRAWINGS))
             self.close_down_to({"p"}, {"td", "th", "caption", "button", "foreignobject"})
         drawing = self.in_drawing()
+        if tag in ("thead", "tbody", "tfoot"):
+            self.close_down_to({"tr"}, {"table"})
         if tag in IMPLIED:
             self.close_down_to(*IMPLIED[tag])
         if tag in ("td", "th") and self.tables and not self.inside("tr"):
@@ -172,6 +181,8 @@ class Page:
             tag = "div"  # table parts outside a table
         attributes = {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(rest)} if rest else {}
         hidden = tag in UNSEEN or "hidden" in attributes or bool(UNSEEN_STYLE.search(attributes.get("style", "")))
+        if tag == "dialog" and "open" not in attributes:
+            hidden = True
         if drawing and tag in UNSEEN_IN_DRAWINGS:
             hidden = True
         if (drawing or tag in ("svg", "math")) and SELF_CLOSED.search(rest):
@@ -183,7 +194,7 @@ class Page:
                 self.flows[-1].end_line(1, keep=True)
             elif tag == "hr":
                 self.flows[-1].end_line(1)
-            elif tag == "input" and attributes.get("type", "").lower() in ("button", "submit", "reset"):
+            elif tag == "input" and attributes.get("type", "").lower() not in UNREAD_INPUTS:
                 self.text(attributes.get("value", ""))
         return False
 
@@ -220,11 +231,16 @@ class Page:
             self.as_is += 1
         elif tag == "table":
             self.tables.append([])
+            self.covered.append([])
+        elif tag in ("thead", "tbody", "tfoot") and self.tables:
+            self.covered[-1].clear()
         elif tag == "tr":
             self.tables[-1].append([])
         elif tag in ("td", "th"):
-            span = attributes.get("colspan", "1")
-            self.spans.append(min(1000, int(span)) if re.fullmatch(r"[1-9]\d{0,8}", span) else 1)
+            across, down = attributes.get("colspan", "1"), attributes.get("rowspan", "1")
+            columns = min(MOST_COLUMNS, int(across)) if re.fullmatch(r"[1-9]\d{0,8}", across) else 1
+            rows = int(down) or LAST_ROW if re.fullmatch(r"\d{1,9}", down) else 1
+            self.spans.append((columns, rows))
             self.flows.append(Flow())
 
     def pop(self) -> None:
@@ -236,11 +252,12 @@ class Page:
         if tag in ("td", "th"):
             cell = self.flows.pop()
             cell.end_line(0)
-            self.tables[-1][-1] += [cell.lines, *([[]] * (self.spans.pop() - 1))]
+            self.place(cell.lines, *self.spans.pop())
             return
         flow = self.flows[-1]
         if tag == "table":
             flow.end_line(2)
+            self.covered.pop()
             for line in laid_out(self.tables.pop()):
                 flow.put(line)
                 flow.gap = 1
@@ -256,6 +273,17 @@ class Page:
         elif tag == "pre":
             self.as_is -= 1
 
+    def place(self, cell: list[str], columns: int, rows: int) -> None:
+        """Put a cell into the first column of the last row that no cell above reaches into."""
+        table, covered = self.tables[-1], self.covered[-1]
+        row, number = table[-1], len(table)
+        while len(row) < min(len(covered), MOST_COLUMNS) and covered[len(row)] >= number:
+            row.append([])
+        if rows > 1:
+            covered.extend([0] * (len(row) + columns - len(covered)))
+            covered[len(row) : len(row) + columns] = [number + rows - 1] * columns
+        row += [cell, *([[]] * (columns - 1))]
+
     def end(self, tag: str) -> None:
         if tag == "br":
             self.start("br", "")
@@ -325,8 +353,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     Headings, paragraphs, lists and tables stand apart by blank lines, other
     blocks by line breaks; list items have their mark or number, and table
     cells line up in columns.  Elements that are hidden by their kind, their
-    ``hidden`` attribute or their own style are left out; style sheets are not
-    applied.  An empty page gives an empty text and a null one null.
+    ``hidden`` attribute or their own style are left out, and so are dialogs that
+    aren't open; style sheets are not applied.  Inputs show their value.  An empty page gives an empty text and a null one null.
     """
     return pages.withColumn("text", page_text(F.col("html"))).drop("html")
 
