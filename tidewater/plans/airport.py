@@ -29,6 +29,7 @@ from tidewater.contract import Contract, load_contract
 from tidewater.functions.casts import strict_decimal
 from tidewater.functions.text import blank_to_null
 from tidewater.operators.audit import audit_rows, counted, observed_rows
+from tidewater.operators.checksums import read_changed_parts, write_checksummed
 from tidewater.operators.quality import SPECIAL_CHAR, flag_special_chars, project_contract
 from tidewater.operators.ranking import latest_per_key, newest_first, top_rank_per_group
 from tidewater.operators.profiling import approx_distinct
@@ -544,6 +545,14 @@ def airport_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(contract.text_schema()).parquet(layout.snapshot)
 
 
+def snapshot_upto(contract: Contract, batches: DataFrame, runs: DataFrame, last: DataFrame) -> DataFrame:
+    """The snapshot after the newest run of ``last``; without one it is empty."""
+    at = F.struct("started_at", "run_id")
+    newest = last.agg(F.max(at).alias("last"))
+    done = runs.join(F.broadcast(newest), at <= F.col("last")).drop("last")
+    return snapshot_from_history(history_rows(contract, batches, done), contract)
+
+
 def airport_snapshot_diff(spark: SparkSession, data_dir: str, first: int | None = None,
                           second: int | None = None) -> DataFrame:
     """What changed in the snapshot between two runs.
@@ -551,19 +560,30 @@ def airport_snapshot_diff(spark: SparkSession, data_dir: str, first: int | None
     By default the last run before 2024 and the last of all; without such a run, its snapshot is empty.
     """
     contract, batches, runs = load_inputs(spark, data_dir)
-    at = F.struct("started_at", "run_id")
-
-    def upto(run: int | None, default: DataFrame) -> DataFrame:
-        last = (default if run is None else runs.where(F.col("run_id") == run)).agg(F.max(at).alias("last"))
-        return runs.join(F.broadcast(last), at <= F.col("last")).drop("last")
-
     early = runs.where(F.col("started_at") < F.lit(DIFF_START).cast("timestamp"))
     snapshots = [
-        snapshot_from_history(history_rows(contract, batches, r), contract) for r in (upto(first, early), upto(second, runs))
+        snapshot_upto(contract, batches, runs, default if run is None else runs.where(F.col("run_id") == run))
+        for run, default in ((first, early), (second, runs))
     ]
     return snapshot_diff(*snapshots, contract)
 
 
+def airport_snapshot_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the last load that found a batch changed in the snapshot, told from two stored snapshots.
+
+    Only parts of them whose checksums differ are compared row by row.
+    """
+    contract, batches, runs = load_inputs(spark, data_dir)
+    found = runs.join(batches.select("batch_date").distinct(), "batch_date", "left_semi")
+    newest = found.orderBy(F.col("started_at").desc(), F.col("run_id").desc()).limit(1)
+    earlier = found.join(newest, "run_id", "left_anti")
+    paths = []
+    for last in (earlier, newest):
+        paths.append(fresh_folder(spark, "airport-snapshot"))
+        write_checksummed(snapshot_upto(contract, batches, runs, last), paths[-1], KEY)
+    return snapshot_diff(*read_changed_parts(spark, *paths, contract.text_schema()), contract)
+
+
 def airport_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     contract, batches, runs = load_inputs(spark, data_dir)
     return reject_rows(contract, batches, runs).select(*contract.names, SPECIAL_CHAR)
