@@ -10,6 +10,7 @@ import pytest
 from conftest import data_dir
 from helpers import duck
 from tidewater.operators.asof import version_before
+from tidewater.operators import graph
 from tidewater.operators.graph import link_importance, linked_groups, round_trip_groups
 from tidewater.plans import network, route, summaries
 from tidewater.plans import sqlparts as _q
@@ -130,3 +131,19 @@ def test_drift_flags_a_shifted_batch_but_no_reshuffled_one(spark):
     batches = spark.createDataFrame(rows, "batch_date string, x double").selectExpr("batch_date", "cast(x as string) x")
     got = {r.batch_date: r.distance for r in summaries.drift(summaries.summarize_numbers(batches, ["x"])).collect()}
     assert got["1"] is None and got["4"] is None and got["2"] <= 0.01 and got["3"] == pytest.approx(1, abs=0.01)
+
+
+def hub_graph(spark):
+    """A made-up hub with ways to and from 30 other nodes."""
+    ids = spark.range(1, 31).selectExpr("concat('n', id) a")
+    edges = ids.selectExpr("'hub' src", "a dst").union(ids.selectExpr("a", "'hub'")).union(ids.selectExpr("a", "concat('n', 1 + (substr(a, 2) * 7) % 30)"))
+    return ids.toDF("node").union(spark.createDataFrame([("hub",)], "node string")), edges
+
+
+def test_importance_takes_few_steps_where_all_is_near(spark, monkeypatch):
+    written, kept = [], graph._kept
+    monkeypatch.setattr(graph, "_kept", lambda df, label: written.append(label) or kept(df, label))
+    nodes, edges = hub_graph(spark)
+    got = dict(graph.link_importance(nodes, edges, within=0.001).collect())
+    want = importance([r[0] for r in nodes.collect()], [tuple(r) for r in edges.collect()])
+    assert got == pytest.approx(want, rel=0.01) and len(written) < 14

@@ -81,24 +81,25 @@ def link_importance(nodes: DataFrame, edges: DataFrame, follow: float = 0.85, wi
     """``node`` and ``score``: the share of an endless random journey that ends its steps at each node.
 
     A step follows an edge with probability ``follow``, all of a node's alike, and
-    otherwise, or where no edge leaves, goes to any node.  Going anywhere is alike
-    for all nodes, so it counts as 1 for each, and the sums are made shares at the
-    end.  They are worked out again from each other until none changes by more
-    than the share ``within``.
+    otherwise, or where no edge leaves, goes to any node.  All travellers, one for
+    each node at first, take steps until no node's number of them changes by more
+    than the share ``within``.  The edges stay where they are dealt once; only
+    scores are shuffled.
     """
+    spark = nodes.sparkSession
+    n = nodes.count()
     edges = edges.where("src <> dst").distinct()
-    shares = edges.groupBy("src").agg((F.lit(follow) / F.count("*")).alias("share"))
-    edges = _kept(edges.join(shares, "src").select("src", "dst", "share"), "importance-edges")
-    start = _kept(nodes.select("node", F.lit(1.0).alias("score")), "importance")
-    scores = start
-    while True:
-        new = scores
-        for _ in range(STEPS_TOGETHER):
-            passed = edges.join(new.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("score"))
-            new = passed.union(start).groupBy("node").agg(F.sum("score").alias("score"))
+    degrees = edges.groupBy("src").agg(F.count("*").alias("degree")).withColumnRenamed("src", "node")
+    scores = _kept(nodes.select("node").join(degrees, "node", "left").select("node", "degree", F.lit(1.0).alias("score")), "importance")
+    edges = edges.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src").persist()
+    change = 1.0 if n else 0.0
+    while change > within:
+        told = scores.where("degree > 0").select(F.col("node").alias("src"), (F.col("score") * follow / F.col("degree")).alias("part"))
+        passed = edges.join(told, "src").groupBy(F.col("dst").alias("node")).agg(F.sum("part").alias("passed"))
+        new = scores.join(passed, "node", "left").select("node", "degree", F.col("score").alias("before"), F.coalesce("passed", F.lit(0.0)).alias("passed"))
         new = _kept(new, "importance")
-        before = scores.select("node", F.col("score").alias("before"))
-        state = new.join(before, "node").agg(F.max(1 - F.col("before") / F.col("score")).alias("change"), F.sum("score").alias("total")).first()
-        if (state["change"] or 0) <= within:
-            return new.select("node", (F.col("score") / F.lit(state["total"] or 1.0)).alias("score"))
-        scores = new
+        anywhere = 1 - new.agg(F.sum("passed")).first()[0] / n
+        scores = new.select("node", "degree", "before", (F.col("passed") + anywhere).alias("score"))
+        change = scores.agg(F.max(F.abs(1 - F.col("before") / F.col("score")))).first()[0]
+    edges.unpersist()
+    return scores.select("node", (F.col("score") / max(n, 1)).alias("score"))
