@@ -147,3 +147,8 @@ def test_importance_takes_few_steps_where_all_is_near(spark, monkeypatch):
     got = dict(graph.link_importance(nodes, edges, within=0.001).collect())
     want = importance([r[0] for r in nodes.collect()], [tuple(r) for r in edges.collect()])
     assert got == pytest.approx(want, rel=0.01) and len(written) < 14
+
+
+def test_largest_round_trip_needs_no_labels(spark, monkeypatch):
+    monkeypatch.setattr(graph, "least_reaching", None)
+    assert {r.least for r in graph.round_trip_groups(*hub_graph(spark)).collect()} == {"hub"}

@@ -49,16 +49,45 @@ def linked_groups(links: DataFrame) -> DataFrame:
     return least_reaching(edges.select("graph", F.col("src").alias("node")).distinct(), edges).drop("graph")
 
 
+def _reached(edges: DataFrame, start: DataFrame) -> DataFrame:
+    """``node``: all nodes that ways lead to from those in ``start``, which are among them.
+
+    Edges to nodes already reached are dropped at each step, so that later steps are small.
+    """
+    found, last = start, start
+    while not last.isEmpty():
+        onward = last.withColumnRenamed("node", "src")
+        edges = _kept(edges.join(last.withColumnRenamed("node", "dst"), "dst", "left_anti").select("src", "dst"), "reaching")
+        last = _kept(edges.join(onward, "src").select(F.col("dst").alias("node")).distinct(), "reached")
+        found = found.union(last)
+    return found
+
+
 def round_trip_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node`` and ``least``, the least node with ways there and back; ``edges`` has ``src`` and ``dst``.
 
     A node that the same least node reaches along the edges and against them is
     in that node's group.  The others are looked at again, without edges between
     nodes that differ in either label, as these can't be in one group.  Every
-    pass settles at least the group of the least node left.
+    pass settles at least the group of the least node left.  The group of the
+    node with most edges, often nearly all nodes, is found first, by following
+    the edges from there both ways.
     """
     found, left = [], _kept(nodes.select("node"), "round-trips")
     edges = _kept(edges.where("src <> dst").distinct(), "round-trip-edges")
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").count()
+    busiest = _kept(ends.orderBy(F.desc("count"), "node").limit(1).select("node"), "busiest")
+    if not busiest.isEmpty():
+        there = _reached(edges, busiest).withColumn("there", F.lit(True))
+        back = _reached(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")), busiest).withColumn("back", F.lit(True))
+        sides = left.join(there, "node", "left").join(back, "node", "left").na.fill(False)
+        sides = _kept(sides, "round-trip-sides")
+        group = sides.where("there and back").select("node")
+        found.append(group.crossJoin(F.broadcast(group.agg(F.min("node").alias("least")))))
+        sides = sides.where("not (there and back)")
+        left = sides.select("node")
+        src, dst = sides.withColumnRenamed("node", "src"), sides.withColumnRenamed("node", "dst")
+        edges = _kept(edges.join(src, "src").join(dst, ["dst", "there", "back"]).select("src", "dst"), "round-trip-edges")
     while not left.isEmpty():
         both = left.select("node", F.explode(F.array(F.lit(0), F.lit(1))).alias("graph"))
         ways = edges.select(F.lit(0).alias("graph"), "src", "dst").union(edges.select(F.lit(1), F.col("dst"), F.col("src")))
