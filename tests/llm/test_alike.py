@@ -12,7 +12,7 @@ from tidewater.llm.components import connected_components
 from tidewater.llm.line_windows import without_repeated_lines
 from tidewater.llm.spaced_seeds import benchmark_overlaps
 from tidewater.llm.tables import picked, text_key
-from tidewater.llm.weighted_minhash import _packed, _similarities, common_shingles, near_duplicate_classes
+from tidewater.llm.weighted_minhash import _packed, _similarities, near_duplicate_classes, shared_shingles, weights
 
 DOCS = "doc_id long, text string, source string, body string"
 
@@ -70,10 +70,11 @@ def test_pairs_within_a_templated_family_are_found(spark):
 
 def test_similarity_of_phrases_repeated_very_often():
     texts = pa.record_batch({"body": pa.array([b"a", b"b"]), "text": pa.array(["one two three four five " * n for n in (70_000, 200_000)])})
-    bag = pa.concat_arrays([part.column("bag") for part in _packed([texts])])
+    # Each text has five different shingles, here in no other document.
+    texts = texts.append_column("documents", pa.array([np.ones(5, np.uint32).tobytes()] * 2))
+    bag = pa.concat_arrays([part.column("bag") for part in _packed(2)([texts])])
     pair = pa.record_batch({"body": pa.array([b"a"]), "center": pa.array([b"b"]), "bag": bag[:1], "center_bag": bag[1:]})
-    nothing_common = (np.zeros(0, np.uint64), np.zeros(0))
-    (found,) = _similarities(nothing_common)([pair])
+    (found,) = _similarities([pair])
     assert found.column("similarity")[0].as_py() == pytest.approx(0.35, abs=1e-4)
 
 
@@ -109,9 +110,19 @@ def test_weights_do_not_depend_on_how_texts_are_dealt(spark):
     texts = [" ".join((["one", "two", "three", "four", "five"] if i % 4 == 0 else []) + prose(rng, 10)) for i in range(40)]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     for parts in (1, 40):
-        shingles, weights = common_shingles(docs.repartition(parts))
-        assert len(shingles) == 1
-        assert weights[0] == pytest.approx(0.8 + 0.2 * np.log(4) / np.log(20))
+        found = shared_shingles(docs.repartition(parts).withColumn("block", F.spark_partition_id().cast("long"))).collect()
+        assert len({bytes(r.shingles) for r in found}) == 1
+        (documents,) = {int(n) for r in found for n in np.frombuffer(r.documents, np.uint32)}
+        assert weights(np.ones(1), np.array([documents]), 40)[0] == pytest.approx(1 - np.log(10) / np.log(40) / 2)
+
+
+def test_rare_shingles_weigh_by_their_frequency_too(spark):
+    """Made-up texts: 12 of 400 share a passage, 81 % of all shingles of two of them, but 77 % by weight."""
+    rng = random.Random(12)
+    passage = prose(rng, 300)
+    texts = [passage + prose(rng, 35) for _ in range(12)] + [prose(rng, 8) for _ in range(388)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {(r.doc_id, r.class_id) for r in near_duplicate_classes(docs).collect()} == {(i, i) for i in range(400)}
 
 
 def test_near_duplicates_of_nothing(spark):

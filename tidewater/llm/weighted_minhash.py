@@ -1,8 +1,8 @@
 """Near-duplicate documents by improved consistent weighted sampling.
 
 A document is a bag of five-word shingles, each weighing its term frequency
-times a damped inverse document frequency.  Consistent weighted samples of
-these bags are joined into bands; documents that share a band are candidates,
+times its inverse document frequency.  Consistent weighted samples of these
+bags are joined into bands; documents that share a band are candidates,
 and a pair counts as near duplicates if its exact weighted Jaccard similarity
 reaches the threshold.  Documents linked directly or in a chain form a class.
 """
@@ -13,6 +13,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,18 +27,20 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS = 12
 BAND_ROWS = 4
-# A shingle in one of COMMON documents or more weighs less, down to 1 - DAMPING
-# for one that is in every document; all rarer ones weigh 1.
-COMMON = 20
-DAMPING = 0.2
+
+# Bytes of text whose shingles are looked up together, and shingles whose documents are counted together, about.
+BLOCK_TEXT = 1 << 22
+RANGE_SHINGLES = 1 << 21
 
 # Texts and bytes of bags on each side of a tile of comparisons.
 TILE_TEXTS = 512
 TILE_BYTES = 1 << 23
 
 _TABLE_BITS = 16
-_CELL_BITS = 18
 _BLOCK = 1 << 16
+_NO_SKETCHES = pa.RecordBatch.from_pylist(
+    [], pa.schema({"doc_id": pa.int64(), "body": pa.binary(), "buckets": pa.list_(pa.int64()), "documents": pa.binary()})
+)
 
 
 def bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,56 +55,83 @@ def bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys & np.uint64((1 << 48) - 1), counts, bounds
 
 
-def _cell_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 << _CELL_BITS, np.int64)
+def _in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the runs of rows that hold about ``BLOCK_TEXT`` bytes of text."""
+    block = TaskContext.get().partitionId() << 32
     for batch in batches:
-        for part in text_slices(batch):
-            cells = bags(part.column("text"))[0] >> np.uint64(48 - _CELL_BITS)
-            total += np.bincount(cells.astype(np.int64), minlength=len(total))
-    cells = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "documents"])
+        for part in text_slices(batch, max_bytes=BLOCK_TEXT):
+            number = pa.array(np.full(part.num_rows, block))
+            yield pa.RecordBatch.from_arrays([*part.columns, number], [*part.schema.names, "block"])
+            block += 1
+
+
+def _to_bytes(keys: np.ndarray) -> bytes:
+    """Ascending shingles of 48 bits: first all their upper parts, which hardly differ, then the lower ones."""
+    return (keys >> np.uint64(32)).astype(np.uint16).tobytes() + keys.astype(np.uint32).tobytes()
 
 
-def _counts_in(full: np.ndarray):
-    """Documents of each shingle in the cells marked in ``full``."""
+def _from_bytes(data: bytes) -> np.ndarray:
+    size = len(data) // 6
+    upper = np.frombuffer(data, np.uint16, size).astype(np.uint64)
+    return upper << np.uint64(32) | np.frombuffer(data, np.uint32, size, 2 * size)
+
+
+def _by_range(bits: int):
+    """The shingles of each block, once for every document that holds them, cut into 2 ** ``bits`` ranges."""
+    edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(48 - bits)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
-                keys = bags(part.column("text"))[0]
-                keys, counts = np.unique(keys[full[keys >> np.uint64(48 - _CELL_BITS)]], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts)], ["shingle", "documents"])
+            blocks = batch.column("block").to_numpy()
+            starts = np.flatnonzero(np.diff(blocks, prepend=-1))
+            for start, stop in zip(starts, [*starts[1:], len(blocks)], strict=True):
+                keys = np.sort(np.concatenate([bags(part.column("text"))[0] for part in text_slices(batch.slice(start, stop - start))]))
+                pieces = np.split(keys, np.searchsorted(keys, edges))
+                full = [i for i, piece in enumerate(pieces) if len(piece)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(full, pa.int32()), pa.array(np.full(len(full), blocks[start])), pa.array([_to_bytes(pieces[i]) for i in full], pa.binary())],
+                    ["range", "block", "shingles"],
+                )
 
     return run
 
 
-def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles in more than one of ``COMMON`` documents, ascending, and their weights.
+def _shared_in_range(group: pa.Table) -> pa.Table:
+    """For each block, its shingles of one range that several documents hold, and how many do."""
+    held = [_from_bytes(data) for data in group.column("shingles").to_pylist()]
+    shingles_, documents = np.unique(np.concatenate(held), return_counts=True)
+    shingles_, documents = shingles_[documents > 1], documents[documents > 1].astype(np.uint32)
+    found = []
+    for keys in held:
+        at = np.unique(np.searchsorted(shingles_, keys[np.isin(keys, shingles_)]))
+        found.append((_to_bytes(shingles_[at]), documents[at].tobytes()))
+    keys, counts = zip(*found, strict=True)
+    out = pa.table({"block": group.column("block"), "shingles": pa.array(keys, pa.binary()), "documents": pa.array(counts, pa.binary())})
+    return out.filter(pc.greater(pc.binary_length(out.column("shingles")), 0))
+
 
-    Counts are exact.  A first pass counts shingles by cells of their hash; one
-    that is common makes its cell full, so a second pass counts only those in
-    full cells.  At most ``COMMON`` times the mean number of shingles of a
-    document can be common, so the result stays small at any size.
+def shared_shingles(blocks: DataFrame) -> DataFrame:
+    """``block``, ``shingles`` and ``documents``: all shingles of a block that are in several documents, and in how many.
+
+    ``blocks`` has ``block`` and ``text``.  Counts are exact.  Shingles are
+    dealt by ranges of their hash that hold about ``RANGE_SHINGLES`` each, so
+    neither tasks nor groups grow with the table.
     """
-    total = texts.count()
-    often = F.col("documents") > max(2, total / COMMON)
-    documents = F.sum("documents").alias("documents")
-    cells = texts.mapInArrow(_cell_counts, "cell long, documents long").groupBy("cell").agg(documents).filter(often).toPandas()
-    full = np.zeros(1 << _CELL_BITS, bool)
-    full[cells["cell"].to_numpy(np.int64)] = True
-    counted = texts.mapInArrow(_counts_in(full), "shingle long, documents long").groupBy("shingle").agg(documents)
-    rows = counted.filter(often).orderBy("shingle").toPandas()
-    rarity = np.log(np.maximum(1.0, total / rows["documents"].to_numpy(np.float64))) / np.log(COMMON)
-    return rows["shingle"].to_numpy(np.uint64), 1 - DAMPING + DAMPING * np.minimum(1.0, rarity)
-
-
-def _weights(keys: np.ndarray, counts: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    weights = counts.astype(np.float64)
-    if len(common[0]) and len(keys):
-        at = np.minimum(np.searchsorted(common[0], keys), len(common[0]) - 1)
-        hit = common[0][at] == keys
-        weights[hit] *= common[1][at[hit]]
-    return weights
+    size = blocks.agg(F.sum(F.length("text"))).first()[0] or 0
+    # A word and the space after it take six characters or so.
+    bits = max(0, int(size / 6 / RANGE_SHINGLES).bit_length())
+    held = blocks.select("block", "text").mapInArrow(_by_range(bits), "range int, block long, shingles binary")
+    return held.groupBy("range").applyInArrow(_shared_in_range, "block long, shingles binary, documents binary")
+
+
+def weights(counts: np.ndarray, documents: np.ndarray, total: int) -> np.ndarray:
+    """Term frequency times inverse document frequency, which is 1 for a shingle in one of ``total`` documents.
+
+    It falls with the logarithm of the number of documents, to 1/2 for a
+    shingle in all of them.  Near copies make their own shingles frequent, so
+    with a limit of 0 a large family would lose its links.
+    """
+    return counts * (1 - np.log(documents) / (2 * np.log(max(total, 2))))
 
 
 def _ordered_bits(x: np.ndarray) -> np.ndarray:
@@ -158,68 +189,84 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     return np.concatenate([single, double], axis=1)
 
 
-def _sketches(common: tuple[np.ndarray, np.ndarray]):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(total: int):
+    def run(texts: pa.Table, shared: pa.Table) -> pa.Table:
         sampler = Sampler(BANDS * BAND_ROWS)
-        for batch in batches:
-            for part in text_slices(batch):
-                keys, counts, bounds = bags(part.column("text"))
-                weights = _weights(keys, counts, common)
-                full = np.flatnonzero(np.diff(bounds))
-                rows = np.zeros((0, 2 * BANDS), np.uint64)
-                edges = np.append(bounds[full], len(keys))
-                pieces, at = [rows], 0
-                while at < len(full):
-                    to = max(at + 1, int(np.searchsorted(edges, edges[at] + _BLOCK, side="right")) - 1)
-                    span = slice(edges[at], edges[to])
-                    pieces.append(band_keys(sampler.draw(keys[span], weights[span], edges[at : to + 1] - edges[at])))
-                    at = to
-                values = np.concatenate(pieces).astype(np.int64).ravel()
-                lengths = np.zeros(part.num_rows, np.int32)
-                lengths[full] = 2 * BANDS
-                starts = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("body"), pa.ListArray.from_arrays(starts, pa.array(values))],
-                    ["doc_id", "body", "buckets"],
+        known = np.concatenate([np.zeros(0, np.uint64), *map(_from_bytes, shared.column("shingles").to_pylist())])
+        known_in = np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(n, np.uint32) for n in shared.column("documents").to_pylist())])
+        order = np.argsort(known)
+        known, known_in = known[order], known_in[order]
+        out = [_NO_SKETCHES]
+        for part in (part for batch in texts.combine_chunks().to_batches() for part in text_slices(batch)):
+            keys, counts, bounds = bags(part.column("text"))
+            documents = np.ones(len(keys), np.uint32)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                documents = np.where(known[at] == keys, known_in[at], documents)
+            weight = weights(counts, documents, total)
+            full = np.flatnonzero(np.diff(bounds))
+            rows = np.zeros((0, 2 * BANDS), np.uint64)
+            edges = np.append(bounds[full], len(keys))
+            pieces, at = [rows], 0
+            while at < len(full):
+                to = max(at + 1, int(np.searchsorted(edges, edges[at] + _BLOCK, side="right")) - 1)
+                span = slice(edges[at], edges[to])
+                pieces.append(band_keys(sampler.draw(keys[span], weight[span], edges[at : to + 1] - edges[at])))
+                at = to
+            values = np.concatenate(pieces).astype(np.int64).ravel()
+            lengths = np.zeros(part.num_rows, np.int32)
+            lengths[full] = 2 * BANDS
+            starts = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
+            held = pa.array([documents[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
+            out.append(
+                pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("body"), pa.ListArray.from_arrays(starts, pa.array(values)), held],
+                    ["doc_id", "body", "buckets", "documents"],
                 )
+            )
+        return pa.Table.from_batches(out)
 
     return run
 
 
-def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A text's bag: the hashes of all shingles in 8 bytes each, then their counts in 4 bytes each."""
-    for batch in batches:
-        for part in text_slices(batch):
-            keys, counts, bounds = bags(part.column("text"))
-            counts = counts.astype(np.uint32)
-            bag = [keys[a:b].tobytes() + counts[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([part.column("body"), pa.array(bag, pa.binary())], ["body", "bag"])
-
-
-def _unpacked(data: bytes, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles of a bag and their weights."""
-    size = len(data) // 12
-    keys = np.frombuffer(data, np.uint64, size)
-    return keys, _weights(keys, np.frombuffer(data, np.uint32, size, 8 * size), common)
+def _packed(total: int):
+    """A text's bag: the hashes of all shingles in 8 bytes each, then their weights in 4 bytes each.
 
+    ``documents`` has the number of documents that hold each of them.
+    """
 
-def _similarities(common: tuple[np.ndarray, np.ndarray]):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.zeros(batch.num_rows)
-            for i, (a, b) in enumerate(zip(batch.column("bag"), batch.column("center_bag"), strict=True)):
-                (ka, wa), (kb, wb) = _unpacked(a.as_py(), common), _unpacked(b.as_py(), common)
-                at = np.minimum(np.searchsorted(kb, ka), len(kb) - 1)
-                both = kb[at] == ka
-                shared = np.minimum(wa[both], wb[at[both]]).sum()
-                found[i] = shared / (wa.sum() + wb.sum() - shared)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("body"), batch.column("center"), pa.array(found)], ["body", "center", "similarity"]
-            )
+            for part in text_slices(batch):
+                keys, counts, bounds = bags(part.column("text"))
+                documents = np.frombuffer(b"".join(part.column("documents").to_pylist()), np.uint32)
+                weight = weights(counts, documents, total).astype(np.float32)
+                bag = [keys[a:b].tobytes() + weight[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column("body"), pa.array(bag, pa.binary())], ["body", "bag"])
 
     return run
 
 
+def _unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a bag and their weights."""
+    size = len(data) // 12
+    return np.frombuffer(data, np.uint64, size), np.frombuffer(data, np.float32, size, 8 * size).astype(np.float64)
+
+
+def _similarities(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = np.zeros(batch.num_rows)
+        for i, (a, b) in enumerate(zip(batch.column("bag"), batch.column("center_bag"), strict=True)):
+            (ka, wa), (kb, wb) = _unpacked(a.as_py()), _unpacked(b.as_py())
+            at = np.minimum(np.searchsorted(kb, ka), len(kb) - 1)
+            both = kb[at] == ka
+            shared = np.minimum(wa[both], wb[at[both]]).sum()
+            found[i] = shared / (wa.sum() + wb.sum() - shared)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("body"), batch.column("center"), pa.array(found)], ["body", "center", "similarity"]
+        )
+
+
 def candidate_pairs(bodies: DataFrame) -> DataFrame:
     """Pair every text with the most central text of each bucket it is in.
 
@@ -238,12 +285,12 @@ def candidate_pairs(bodies: DataFrame) -> DataFrame:
     return members.join(centers, "bucket").filter("body != center").select("body", "center").distinct()
 
 
-def _links_in_tile(common: tuple[np.ndarray, np.ndarray], threshold: float):
+def _links_in_tile(threshold: float):
     """Compare each text set apart with all others of its tile; links that join no new classes are left out."""
 
     def run(tile: pa.Table) -> pa.Table:
         apart = tile.column("apart").to_numpy()
-        bags = [_unpacked(data, common) for data in tile.column("bag").to_pylist()]
+        bags = [_unpacked(data) for data in tile.column("bag").to_pylist()]
         label = np.unique(np.array([root.hex() for root in tile.column("root").to_pylist()]), return_inverse=True)[1]
         others = np.flatnonzero(~apart)
         if not len(others):
@@ -270,9 +317,7 @@ def _links_in_tile(common: tuple[np.ndarray, np.ndarray], threshold: float):
     return run
 
 
-def remaining_links(
-    bodies: DataFrame, bag: DataFrame, roots: DataFrame, common: tuple[np.ndarray, np.ndarray], threshold: float
-) -> DataFrame:
+def remaining_links(bodies: DataFrame, bag: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
     """Links between texts that share a bucket but are in different classes after the comparison with its center.
 
     In each bucket the texts outside its largest class are compared with all
@@ -314,7 +359,7 @@ def remaining_links(
         across.union(down)
         .join(bag, "body")
         .groupBy("bucket", "row", "column")
-        .applyInArrow(_links_in_tile(common, threshold), "a binary, b binary")
+        .applyInArrow(_links_in_tile(threshold), "a binary, b binary")
     )
 
 
@@ -330,27 +375,34 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     repeated in ``docs`` is repeated in the result.
     """
     texts = docs.select("doc_id", "text", text_key().alias("body")).filter("text != ''")
-    common = common_shingles(docs.select("text").filter("text != ''"))
+    texts = written(texts.mapInArrow(_in_blocks, "doc_id long, text string, body binary, block long"), "near-duplicate-blocks")
+    total = texts.count()
     sketches = written(
-        texts.mapInArrow(_sketches(common), "doc_id long, body binary, buckets array<long>"), "near-duplicate-sketches"
+        texts.groupBy("block")
+        .cogroup(shared_shingles(texts).groupBy("block"))
+        .applyInArrow(_sketches(total), "doc_id long, body binary, buckets array<long>, documents binary"),
+        "near-duplicate-sketches",
     )
     bodies = sketches.groupBy("body").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.any_value("buckets").alias("buckets")
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("copies"),
+        F.any_value(F.struct("buckets", "documents")).alias("any"),
     )
+    bodies = bodies.select("body", "doc_id", "copies", "any.buckets", "any.documents")
     bodies = written(bodies, "near-duplicate-texts")
     pairs = written(candidate_pairs(bodies), "near-duplicate-pairs")
 
     wanted = pairs.select("body").union(pairs.select("center")).distinct()
-    found = picked(texts, wanted.join(bodies.select("body", "doc_id"), "body"))
-    bag = written(found.select("body", "text").mapInArrow(_packed, "body binary, bag binary"), "near-duplicate-bags")
+    found = picked(texts, wanted.join(bodies.select("body", "doc_id", "documents"), "body"), ("documents",))
+    bag = written(found.select("body", "text", "documents").mapInArrow(_packed(total), "body binary, bag binary"), "near-duplicate-bags")
     compared = pairs.join(bag, "body").join(bag.select(F.col("body").alias("center"), F.col("bag").alias("center_bag")), "center")
     links = (
         compared.select("body", "center", "bag", "center_bag")
-        .mapInArrow(_similarities(common), "body binary, center binary, similarity double")
+        .mapInArrow(_similarities, "body binary, center binary, similarity double")
         .filter(F.col("similarity") >= threshold)
     )
     roots = connected_components(links.select(F.col("body").alias("a"), F.col("center").alias("b")))
-    more = remaining_links(bodies, bag, roots, common, threshold)
+    more = remaining_links(bodies, bag, roots, threshold)
     roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     rooted = bodies.join(roots.withColumnRenamed("node", "body"), "body", "left").select(
