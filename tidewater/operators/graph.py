@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.components import connected_components
 from tidewater.session import fresh_folder
 
 # Steps worked out in one job, between two tables written.
@@ -43,10 +44,14 @@ def least_reaching(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
-    """``node`` and ``least``, the least node it is linked to, directly or through others; ``links`` has ``a`` and ``b``."""
-    one = F.lit(0).alias("graph")
-    edges = _kept(links.select(one, F.col("a").alias("src"), F.col("b").alias("dst")).union(links.select(one, "b", "a")).distinct(), "links")
-    return least_reaching(edges.select("graph", F.col("src").alias("node")).distinct(), edges).drop("graph")
+    """``node`` and ``least``, the least node it is linked to, directly or through others; ``links`` has ``a`` and ``b``.
+
+    The number of steps grows with the logarithm of a group's size, however long its chains are.
+    """
+    links = _kept(links.select("a", "b"), "links")
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    # A node linked to itself only is in no component.
+    return nodes.join(connected_components(links), "node", "left").select("node", F.coalesce("root", "node").alias("least"))
 
 
 def _reached(edges: DataFrame, start: DataFrame) -> DataFrame:
