@@ -1,6 +1,7 @@
 """Near duplicates, benchmark passages and repeated lines against brute force. All texts are made up."""
 
 import random
+import time
 from itertools import combinations
 
 import numpy as np
@@ -12,7 +13,17 @@ from tidewater.llm.components import connected_components
 from tidewater.llm.line_windows import without_repeated_lines
 from tidewater.llm.spaced_seeds import benchmark_overlaps
 from tidewater.llm.tables import picked, text_key
-from tidewater.llm.weighted_minhash import _packed, _similarities, near_duplicate_classes, shared_shingles, weights
+from tidewater.llm.weighted_minhash import (
+    _compressed,
+    _from_bytes,
+    _packed,
+    _shared_in_range,
+    _similarities,
+    _to_bytes,
+    near_duplicate_classes,
+    shared_shingles,
+    weights,
+)
 
 DOCS = "doc_id long, text string, source string, body string"
 
@@ -116,6 +127,32 @@ def test_weights_do_not_depend_on_how_texts_are_dealt(spark):
         assert weights(np.ones(1), np.array([documents]), 40)[0] == pytest.approx(1 - np.log(10) / np.log(40) / 2)
 
 
+def test_counting_shingles_takes_no_longer_in_more_blocks():
+    """The same made-up shingles, each in two documents, dealt to 10 and to 1,000 blocks."""
+    keys = np.random.default_rng(1).integers(0, 1 << 48, 300_000, dtype=np.uint64)
+    took = {}
+    for blocks in (10, 1000):
+        held = [np.sort(piece) for piece in np.split(np.concatenate([keys, keys]), blocks)]
+        group = pa.table({"block": pa.array(range(blocks)), "shingles": pa.array([_to_bytes(piece) for piece in held], pa.binary())})
+        start = time.process_time()
+        found = _shared_in_range(group)
+        took[blocks] = time.process_time() - start
+        assert [_from_bytes(data).tolist() for data in found.column("shingles").to_pylist()] == [np.unique(piece).tolist() for piece in held]
+    assert took[1000] < 10 * took[10]
+
+
+def test_texts_of_a_block_travel_compressed():
+    """Made-up texts of two blocks, in batches that cut the first block in two."""
+    rng = random.Random(13)
+    texts = [" ".join(prose(rng, 500)) for _ in range(60)]
+    rows = pa.record_batch({"doc_id": pa.array([*range(59), None]), "text": pa.array(texts), "block": pa.array([7] * 40 + [8] * 20)})
+    sent = pa.Table.from_batches(_compressed([rows.slice(0, 25), rows.slice(25)]))
+    assert sent.column("block").to_pylist() == [7, 7, 8]
+    back = [batch for data in sent.column("rows") for batch in pa.ipc.open_stream(data.as_buffer())]
+    assert pa.Table.from_batches(back).to_pylist() == rows.to_pylist()
+    assert sum(map(len, sent.column("rows").to_pylist())) < 0.6 * sum(map(len, texts))
+
+
 def test_rare_shingles_weigh_by_their_frequency_too(spark):
     """Made-up texts: 12 of 400 share a passage, 81 % of all shingles of two of them, but 77 % by weight."""
     rng = random.Random(12)

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tidewater.session import fresh_folder
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """Write a table once and read it back, so later steps neither repeat its work nor need its executors."""
+def written(df: DataFrame, label: str, **options: str) -> DataFrame:
+    """Write a table once and read it back, so later steps neither repeat its work nor need its executors.
+
+    ``options`` are those of Spark's Parquet writer.
+    """
     spark = df.sparkSession
     path = fresh_folder(spark, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -65,6 +65,24 @@ def _in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block += 1
 
 
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of each block that lie together, and the block's number."""
+    for batch in batches:
+        blocks = batch.column("block").to_numpy()
+        starts = np.flatnonzero(np.diff(blocks, prepend=-1))
+        for start, stop in zip(starts, [*starts[1:], len(blocks)], strict=True):
+            yield blocks[start], batch.slice(start, stop - start)
+
+
+def _compressed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each block as one value, which takes less room in a shuffle than the texts one by one."""
+    for block, rows in _runs(batches):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as stream:
+            stream.write_batch(rows)
+        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "rows"])
+
+
 def _to_bytes(keys: np.ndarray) -> bytes:
     """Ascending shingles of 48 bits: first all their upper parts, which hardly differ, then the lower ones."""
     return (keys >> np.uint64(32)).astype(np.uint16).tobytes() + keys.astype(np.uint32).tobytes()
@@ -81,17 +99,14 @@ def _by_range(bits: int):
     edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(48 - bits)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = batch.column("block").to_numpy()
-            starts = np.flatnonzero(np.diff(blocks, prepend=-1))
-            for start, stop in zip(starts, [*starts[1:], len(blocks)], strict=True):
-                keys = np.sort(np.concatenate([bags(part.column("text"))[0] for part in text_slices(batch.slice(start, stop - start))]))
-                pieces = np.split(keys, np.searchsorted(keys, edges))
-                full = [i for i, piece in enumerate(pieces) if len(piece)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(full, pa.int32()), pa.array(np.full(len(full), blocks[start])), pa.array([_to_bytes(pieces[i]) for i in full], pa.binary())],
-                    ["range", "block", "shingles"],
-                )
+        for block, rows in _runs(batches):
+            keys = np.sort(np.concatenate([bags(part.column("text"))[0] for part in text_slices(rows)]))
+            pieces = np.split(keys, np.searchsorted(keys, edges))
+            full = [i for i, piece in enumerate(pieces) if len(piece)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(full, pa.int32()), pa.array(np.full(len(full), block)), pa.array([_to_bytes(pieces[i]) for i in full], pa.binary())],
+                ["range", "block", "shingles"],
+            )
 
     return run
 
@@ -99,11 +114,11 @@ def _by_range(bits: int):
 def _shared_in_range(group: pa.Table) -> pa.Table:
     """For each block, its shingles of one range that several documents hold, and how many do."""
     held = [_from_bytes(data) for data in group.column("shingles").to_pylist()]
-    shingles_, documents = np.unique(np.concatenate(held), return_counts=True)
-    shingles_, documents = shingles_[documents > 1], documents[documents > 1].astype(np.uint32)
+    shingles_, place, documents = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+    documents = documents.astype(np.uint32)
     found = []
-    for keys in held:
-        at = np.unique(np.searchsorted(shingles_, keys[np.isin(keys, shingles_)]))
+    for at in np.split(place, np.cumsum([len(keys) for keys in held])[:-1]):
+        at = at[(np.diff(at, prepend=-1) > 0) & (documents[at] > 1)]
         found.append((_to_bytes(shingles_[at]), documents[at].tobytes()))
     keys, counts = zip(*found, strict=True)
     out = pa.table({"block": group.column("block"), "shingles": pa.array(keys, pa.binary()), "documents": pa.array(counts, pa.binary())})
@@ -190,14 +205,15 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
 
 
 def _sketches(total: int):
-    def run(texts: pa.Table, shared: pa.Table) -> pa.Table:
+    def run(block: pa.Table, shared: pa.Table) -> pa.Table:
         sampler = Sampler(BANDS * BAND_ROWS)
         known = np.concatenate([np.zeros(0, np.uint64), *map(_from_bytes, shared.column("shingles").to_pylist())])
         known_in = np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(n, np.uint32) for n in shared.column("documents").to_pylist())])
         order = np.argsort(known)
         known, known_in = known[order], known_in[order]
         out = [_NO_SKETCHES]
-        for part in (part for batch in texts.combine_chunks().to_batches() for part in text_slices(batch)):
+        texts = (batch for rows in block.column("rows") for batch in pa.ipc.open_stream(rows.as_buffer()))
+        for part in (part for batch in texts for part in text_slices(batch)):
             keys, counts, bounds = bags(part.column("text"))
             documents = np.ones(len(keys), np.uint32)
             if len(known):
@@ -375,13 +391,15 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     repeated in ``docs`` is repeated in the result.
     """
     texts = docs.select("doc_id", "text", text_key().alias("body")).filter("text != ''")
-    texts = written(texts.mapInArrow(_in_blocks, "doc_id long, text string, body binary, block long"), "near-duplicate-blocks")
+    texts = written(texts.mapInArrow(_in_blocks, "doc_id long, text string, body binary, block long"), "near-duplicate-blocks", compression="zstd")
     total = texts.count()
     sketches = written(
-        texts.groupBy("block")
+        texts.mapInArrow(_compressed, "block long, rows binary")
+        .groupBy("block")
         .cogroup(shared_shingles(texts).groupBy("block"))
         .applyInArrow(_sketches(total), "doc_id long, body binary, buckets array<long>, documents binary"),
         "near-duplicate-sketches",
+        compression="zstd",
     )
     bodies = sketches.groupBy("body").agg(
         F.min("doc_id").alias("doc_id"),
